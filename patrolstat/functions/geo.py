@@ -24,8 +24,9 @@ def haversine_miles(
 ) -> Column:
     """2R·asin(√(sin²(Δφ/2) + cos φ1·cos φ2·sin²(Δλ/2))); NULL when an input is NULL.
 
-    The haversine term is clamped to 1 so that rounding never pushes asin out of its
-    domain for near-antipodal points.
+    Rounding can push the haversine term just above 1 for near-antipodal points, where
+    asin gives NaN; ``nanvl`` maps that to the half circumference. The term is written
+    once, so the generated code stays small when many distances share one projection.
     """
     lat1, lon1, lat2, lon2 = map(_col, (lat1, lon1, lat2, lon2))
     d_phi = F.radians(lat2 - lat1)
@@ -33,8 +34,7 @@ def haversine_miles(
     a = F.pow(F.sin(d_phi / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(
         F.sin(d_lambda / 2), 2
     )
-    a = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
-    return F.lit(2.0 * radius) * F.asin(F.sqrt(a))
+    return F.lit(2.0 * radius) * F.nanvl(F.asin(F.sqrt(a)), F.lit(math.pi / 2))
 
 
 def haversine_python(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_MILES):

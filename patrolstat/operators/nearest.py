@@ -4,9 +4,11 @@ A site table (police stations) is small and bounded; the point table (crimes) is
 one. The operator never pairs every point with every site through a join. Instead the
 usable sites are counted against a bound and turned into one expression:
 
-* up to ``inline_max`` sites, the sites become literals and each point's nearest site is
-  ``least`` over one (distance, name) struct per site: a plain projection, fully inside
-  whole-stage code generation, with no join and no shuffle of the points;
+* up to ``inline_max`` sites, the sites become literals in the plan: up to 64 sites,
+  each point's nearest is ``least`` over one compiled (distance, name) struct per site;
+  above that, ``array_min`` over ``transform`` of one literal array, an expression of
+  constant size. Either way it is a plain projection with no join and no shuffle of the
+  points;
 * above that, the sites are split into chunks of at most ``chunk_size``; each chunk is
   broadcast as a single array row and scanned with ``transform``/``array_min``, and the
   per-chunk winners are combined. The broadcast size is bounded by the chunk size, not
@@ -32,7 +34,8 @@ from patrolstat.operators.joins import bounded_count
 
 DistanceFn = Callable[[Column, Column, Column, Column], Column]
 
-DEFAULT_INLINE_MAX = 256
+DEFAULT_INLINE_MAX = 1_000
+LEAST_MAX = 64
 DEFAULT_CHUNK_SIZE = 50_000
 DEFAULT_PAIR_SITES = 10_000
 
@@ -56,17 +59,61 @@ def _candidate(
 ) -> Column:
     d = distance(p_lat, p_lon, s_lat, s_lon)
     cand = F.struct(d.alias("distance"), site.alias("site"), *[c.alias(n) for n, c in extra])
-    # A NULL distance makes the whole candidate NULL, which least/array_min skip.
+    if distance is haversine_miles:
+        # Known coordinates always give a distance, so no guard is needed.
+        return cand
+    # A NULL distance makes the whole candidate NULL, which array_min and min skip.
     return F.when(d.isNotNull(), cand)
 
 
-def _nearest_inline(
-    points: DataFrame, rows: list[Row], p_lat: Column, p_lon: Column,
+def site_literal_array(rows: list[Row], extra: Sequence[str] = ()) -> Column:
+    """The collected (bounded) sites as one literal array of (s_lat, s_lon, site, *extra)."""
+    return F.array(
+        *[
+            F.struct(
+                F.lit(r["s_lat"]).cast("double").alias("s_lat"),
+                F.lit(r["s_lon"]).cast("double").alias("s_lon"),
+                F.lit(r["site"]).alias("site"),
+                *[F.lit(r[n]).alias(n) for n in extra],
+            )
+            for r in rows
+        ]
+    )
+
+
+def nearest_in_array(
+    sites: Column, p_lat: Column, p_lon: Column, extra: Sequence[str], distance: DistanceFn,
+) -> Column:
+    """The (distance, site, *extra) struct of the nearest element of a site array.
+
+    ``transform`` scores every site and ``array_min`` keeps the smallest struct, so the
+    expression has the same size however many sites there are.
+    """
+    return F.array_min(
+        F.transform(
+            sites,
+            lambda s: _candidate(
+                p_lat, p_lon, s["s_lat"], s["s_lon"], s["site"], [(e, s[e]) for e in extra], distance
+            ),
+        )
+    )
+
+
+def nearest_of_rows(
+    rows: list[Row], p_lat: Column, p_lon: Column,
     extra: Sequence[str], distance: DistanceFn,
 ) -> Column:
+    """Nearest of a few literal sites: ``least`` over one candidate struct per site.
+
+    Unlike a lambda, ``least`` is compiled, so scoring stays in generated code; with
+    ``spark.sql.codegen.hugeMethodLimit=8000`` Spark keeps each generated method small
+    enough for the JIT. Larger site lists use the constant-size array form.
+    """
+    if len(rows) > LEAST_MAX:
+        return nearest_in_array(site_literal_array(rows, extra), p_lat, p_lon, extra, distance)
     cands = [
         _candidate(
-            p_lat, p_lon, F.lit(r["s_lat"]), F.lit(r["s_lon"]), F.lit(r["site"]),
+            p_lat, p_lon, F.lit(float(r["s_lat"])), F.lit(float(r["s_lon"])), F.lit(r["site"]),
             [(n, F.lit(r[n])) for n in extra], distance,
         )
         for r in rows
@@ -87,9 +134,14 @@ def nearest_site_by_key(
     distance: DistanceFn = haversine_miles,
     inline_max: int = DEFAULT_INLINE_MAX,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
+    opaque_distance: bool = False,
 ) -> DataFrame:
     """One row per key with at least one usable point: (key..., site, distance, *site_extra).
 
+    ``opaque_distance`` marks a distance built from a Python UDF, which cannot run inside
+    ``transform``; each point row is then expanded against the bounded site list (a
+    generator in the same stage) so the UDF scores flat columns in Arrow batches.
+
     The site is the one at the smallest distance over all of the key's points and all
     usable sites; equal distances go to the smaller site name. Points with a NULL
     coordinate are skipped; if no site is usable the result is empty.
@@ -106,13 +158,20 @@ def nearest_site_by_key(
         rows = good.orderBy("site").collect()
         if not rows:
             return _empty_result(points.sparkSession, pts, keys, good, site_extra)
-        best = _nearest_inline(pts, rows, p_lat, p_lon, site_extra, distance)
-        per_row = pts.select(*keys, best.alias("best"))
+        if opaque_distance:
+            per_row = _nearest_by_expansion(pts, rows, keys, site_extra, distance)
+        else:
+            best = nearest_of_rows(rows, p_lat, p_lon, site_extra, distance)
+            per_row = pts.select(*keys, best.alias("best"))
+    elif opaque_distance:
+        raise ValueError(f"a Python distance function is limited to {inline_max} sites")
     else:
         per_row = _nearest_chunked(pts, good, keys, site_extra, distance, chunk_size)
 
-    per_row = per_row.where(F.col("best").isNotNull())
-    winners = per_row.groupBy(*keys).agg(F.min("best").alias("best"))
+    # min skips NULL candidates; testing for NULL only after the aggregate keeps the
+    # optimizer from pushing the scoring expression into a filter below the projection,
+    # which would evaluate it twice per row.
+    winners = per_row.groupBy(*keys).agg(F.min("best").alias("best")).where(F.col("best").isNotNull())
     return winners.select(
         *keys,
         F.col("best.site").alias(site_name),
@@ -121,6 +180,19 @@ def nearest_site_by_key(
     )
 
 
+def _nearest_by_expansion(
+    pts: DataFrame, rows: list[Row], keys: list[str], site_extra: Sequence[str],
+    distance: DistanceFn,
+) -> DataFrame:
+    """Per point row and site, the candidate struct scored on flat columns."""
+    expanded = pts.select(*keys, "p_lat", "p_lon", F.explode(site_literal_array(rows, site_extra)).alias("s"))
+    cand = _candidate(
+        F.col("p_lat"), F.col("p_lon"), F.col("s.s_lat"), F.col("s.s_lon"), F.col("s.site"),
+        [(e, F.col(f"s.{e}")) for e in site_extra], distance,
+    )
+    return expanded.select(*keys, cand.alias("best"))
+
+
 def _empty_result(spark, pts, keys, good, site_extra):
     return pts.select(
         *keys,
@@ -143,15 +215,7 @@ def _nearest_chunked(
         arr = chunked.where(F.col("chunk") == c).agg(
             F.collect_list(F.struct("s_lat", "s_lon", "site", *site_extra)).alias("sites")
         )
-        best = F.array_min(
-            F.transform(
-                "sites",
-                lambda s: _candidate(
-                    F.col("p_lat"), F.col("p_lon"), s["s_lat"], s["s_lon"], s["site"],
-                    [(e, s[e]) for e in site_extra], distance,
-                ),
-            )
-        )
+        best = nearest_in_array(F.col("sites"), F.col("p_lat"), F.col("p_lon"), site_extra, distance)
         parts.append(pts.join(F.broadcast(arr), how="cross").select(*keys, best.alias("best")))
     out = parts[0]
     for p in parts[1:]:

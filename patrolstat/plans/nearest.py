@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from patrolstat.functions.geo import haversine_miles, haversine_python
@@ -21,6 +21,7 @@ from patrolstat.operators.joins import JOIN_HINTS, bounded_count, join_with_hint
 from patrolstat.operators.nearest import (
     DEFAULT_INLINE_MAX,
     DistanceFn,
+    nearest_of_rows,
     nearest_site_by_key,
     ranked_site_pairs,
     site_pairs,
@@ -77,11 +78,13 @@ def nearest_per_incident(
     distance: DistanceFn = haversine_miles,
     keys: Sequence[str] = ("dr_no",),
     site_extra: Sequence[str] = (),
+    opaque_distance: bool = False,
 ) -> DataFrame:
     """(keys..., division, distance, *site_extra): the nearest usable station per key."""
     points = common.located(crimes, keys)
     return nearest_site_by_key(
-        points, stations, list(keys), site_extra=site_extra, distance=distance
+        points, stations, list(keys), site_extra=site_extra, distance=distance,
+        opaque_distance=opaque_distance,
     )
 
 
@@ -141,7 +144,8 @@ def nearest_division_stats_udf(
     fn = distance_udf(distance_fn)
     result = division_stats(
         nearest_per_incident(
-            common.crimes(spark, data_dir), common.stations(spark, data_dir), distance=fn
+            common.crimes(spark, data_dir), common.stations(spark, data_dir), distance=fn,
+            opaque_distance=True,
         )
     )
     return write_single_csv(result, output_dir or work_dir(spark, "nearest_division_stats_udf"))
@@ -267,15 +271,9 @@ def relocate_centres(
 
 def _assign_and_average(points: DataFrame, centres: list[tuple[str, tuple[float, float]]]) -> list:
     """One Lloyd step: per centre, the number of points nearest to it and their mean."""
-    cands = [
-        F.struct(
-            haversine_miles("lat", "lon", F.lit(la), F.lit(lo)).alias("distance"),
-            F.lit(name).alias("site"),
-        )
-        for name, (la, lo) in centres
-    ]
-    best = cands[0] if len(cands) == 1 else F.least(*cands)
-    assigned = points.select("lat", "lon", best.alias("best"))
+    rows = [Row(site=name, s_lat=la, s_lon=lo) for name, (la, lo) in centres]
+    best = nearest_of_rows(rows, F.col("lat"), F.col("lon"), (), haversine_miles)
+    assigned = points.select("lat", "lon", best.alias("best")).where(F.col("best").isNotNull())
     return (
         assigned.groupBy(F.col("best.site").alias("division"))
         .agg(
