@@ -32,7 +32,7 @@ from patrolstat.operators.aggregates import top_k_within
 from patrolstat.operators.joins import bounded_count
 from patrolstat.operators.nearest import nearest_of_rows, usable_sites
 from patrolstat.plans import common
-from patrolstat.plans.calendar import TOP_MONTHS_ORDER
+from patrolstat.plans.calendar import top_months_order
 from patrolstat.plans.nearest import MAX_STATIONS, division_stats
 from patrolstat.sources.crime import CRIME_COLUMNS, CRIME_SCHEMA
 
@@ -94,7 +94,7 @@ def run_top_months_stream(
     counts = occ.groupBy("year", "month").agg(F.count(F.lit(1)).alias("crime_total"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_k_within(batch, ["year"], TOP_MONTHS_ORDER, k)
+        ranked = top_k_within(batch, ["year"], top_months_order(), k)
         ranked.select("year", "month", "crime_total", "ranking").orderBy(
             "year", F.col("crime_total").desc(), F.col("ranking").desc()
         ).coalesce(1).write.mode("overwrite").parquet(output_dir)
