@@ -176,3 +176,35 @@ def approx_distinct_incidents_per_year(
     return occ.groupBy("year").agg(
         F.approx_count_distinct("dr_no", rsd).alias("distinct_incidents")
     )
+
+
+# Reference SQL (DuckDB) for the monthly counts and rankings.
+_MONTHLY = f"""
+SELECT area, area_name, CAST(year(occ_ts) AS INTEGER) AS year, CAST(month(occ_ts) AS INTEGER) AS month
+FROM ({common.CRIMES_TYPED_SQL}) WHERE occ_ts IS NOT NULL
+"""
+CRIMES_PER_MONTH_SQL = f"SELECT year, month, count(*)::BIGINT AS crime_total FROM ({_MONTHLY}) GROUP BY year, month"
+CRIMES_PER_AREA_MONTH_SQL = (
+    f"SELECT area, area_name, year, month, count(*)::BIGINT AS crime_total FROM ({_MONTHLY}) "
+    "GROUP BY area, area_name, year, month"
+)
+RANK_MONTHS_PER_YEAR_SQL = f"""
+SELECT year, month, crime_total,
+       CAST(rank() OVER (PARTITION BY year ORDER BY crime_total DESC, month DESC) AS INTEGER) AS ranking
+FROM ({CRIMES_PER_MONTH_SQL})
+"""
+TOP_MONTHS_PER_AREA_SQL = f"""
+SELECT area, year, month, crime_total, ranking FROM (
+  SELECT area, year, month, crime_total,
+         CAST(rank() OVER (PARTITION BY area, year ORDER BY crime_total DESC, month DESC) AS INTEGER) AS ranking
+  FROM (SELECT area, year, month, count(*)::BIGINT AS crime_total FROM ({_MONTHLY}) GROUP BY area, year, month)
+) WHERE ranking <= 3
+"""
+TOP_PREMISES_PER_AREA_SQL = f"""
+SELECT area, premise, crime_count, ranking FROM (
+  SELECT area, premise, crime_count,
+         CAST(row_number() OVER (PARTITION BY area ORDER BY crime_count DESC, premise) AS INTEGER) AS ranking
+  FROM (SELECT area, premis_desc AS premise, count(*)::BIGINT AS crime_count
+        FROM ({common.CRIMES_TYPED_SQL}) WHERE premis_desc IS NOT NULL GROUP BY 1, 2)
+) WHERE ranking <= 3
+"""

@@ -206,3 +206,40 @@ def sql_over_view(
     ``{crimes}`` without registering anything in the session catalog.
     """
     return spark.sql(sql, crimes=common.crimes(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the row-level views.
+_C = common.CRIMES_TYPED_SQL
+PROJECT_RENAME_SQL = f"SELECT dr_no AS incident_id, date_occ, time_occ, premis_desc AS premise, lat, lon FROM ({_C})"
+CAST_COLUMNS_SQL = f"SELECT dr_no AS incident_id, time_int AS time_occ, lat_num AS lat, lon_num AS lon FROM ({_C})"
+FILTER_NOT_NULL_SQL = (
+    f"SELECT dr_no AS incident_id, lat_num AS lat, lon_num AS lon FROM ({_C}) "
+    "WHERE lat_num IS NOT NULL AND lon_num IS NOT NULL"
+)
+CASE_WHEN_FLAG_SQL = (
+    f"SELECT dr_no AS incident_id, premis_desc AS premise, "
+    f"CASE WHEN premis_desc = 'STREET' THEN 1 ELSE 0 END AS is_street FROM ({_C})"
+)
+BUCKET_TIME_OF_DAY_SQL = (
+    f"SELECT dr_no AS incident_id, time_int AS time_occ, {common.PERIOD_SQL} AS period FROM ({_C}) "
+    f"WHERE ({common.PERIOD_SQL}) IS NOT NULL"
+)
+PARSE_TIMESTAMP_SQL = f"SELECT dr_no AS incident_id, date_occ, occ_ts FROM ({_C})"
+EXTRACT_YEAR_MONTH_SQL = (
+    f"SELECT dr_no AS incident_id, CAST(year(occ_ts) AS INTEGER) AS year, "
+    f"CAST(month(occ_ts) AS INTEGER) AS month FROM ({_C}) WHERE occ_ts IS NOT NULL"
+)
+UNION_BY_NAME_SQL = "SELECT * FROM crime_hist UNION ALL BY NAME SELECT * FROM crime_recent"
+CLEAN_DIGITS_SQL = "SELECT zip_code AS zip_raw, regexp_replace(zip_code, '[^0-9]', '', 'g') AS zip_code FROM income_zip"
+PARSE_MONEY_SQL = (
+    "SELECT estimated_median_income AS income_raw, "
+    + common.DECIMAL_SQL.format(c="regexp_replace(estimated_median_income, '[^0-9.]', '', 'g')")
+    + " AS median_income FROM income_zip"
+)
+LOAD_INCOME_TABLE_SQL = common.INCOME_CLEAN_SQL
+LOAD_STATION_TABLE_SQL = f"SELECT division, station_lon, station_lat FROM ({common.STATIONS_TYPED_SQL})"
+FILTER_COMPARE_SQL = f"SELECT objectid, zcta20, pop20 FROM ({common.BLOCKS_SQL}) WHERE pop20 > 0"
+SCAN_GEOJSON_PROPERTIES_SQL = (
+    "SELECT objectid, ct20, bg20, cb20, ctcb20, feat_type, city, comm, zcta20, housing20, pop20, shape_area "
+    f"FROM ({common.BLOCKS_SQL})"
+)

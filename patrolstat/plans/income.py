@@ -160,3 +160,34 @@ def convert_geojson_to_parquet(
     """Census block documents flattened to one row per block and written as Parquet."""
     flat = flatten_census_blocks(read_table(spark, data_dir, "census_blocks"), keep=("doc_id",))
     return write_parquet(flat, output_dir or work_dir(spark, "census_blocks_flat"))
+
+
+# Reference SQL (DuckDB) for the population tables and per-capita variants.
+_POP = f"""
+SELECT zcta20 AS zip_code, CAST(sum(pop20) AS BIGINT) AS population_2020, count(*)::BIGINT AS blocks
+FROM ({common.BLOCKS_SQL}) WHERE zcta20 IS NOT NULL GROUP BY zcta20
+"""
+POPULATION_BY_ZIP_SQL = _POP
+AGG_HAVING_SQL = f"SELECT zip_code, population_2020 FROM ({_POP}) WHERE population_2020 > 0"
+INCOME_PER_CAPITA_BY_ZIP_KNOWN_SQL = f"""
+WITH population AS (
+  SELECT zcta20 AS zip_code, CAST(sum(pop20) AS BIGINT) AS population_2020
+  FROM ({common.BLOCKS_SQL}) WHERE zcta20 IS NOT NULL AND pop20 > 0 GROUP BY zcta20
+), inc AS (SELECT * FROM ({common.INCOME_CLEAN_SQL}) WHERE median_income IS NOT NULL)
+SELECT p.zip_code, p.population_2020, i.median_income,
+       {common.ROUND_SQL.format(x="i.median_income / p.population_2020", d=2)} AS per_capita_income_2020_2021
+FROM population p JOIN inc i ON p.zip_code = i.zip_code
+ORDER BY p.zip_code
+"""
+INCOME_PER_CAPITA_ZIP_COUNT_SQL = f"SELECT count(*)::BIGINT AS row_count FROM ({INCOME_PER_CAPITA_BY_ZIP_SQL})"
+UNMATCHED_ZIP_CODES_SQL = f"""
+WITH p AS (SELECT zip_code FROM ({AGG_HAVING_SQL})),
+     i AS (SELECT DISTINCT zip_code FROM ({common.INCOME_CLEAN_SQL}))
+SELECT zip_code, 'blocks_only' AS side FROM p WHERE zip_code NOT IN (SELECT zip_code FROM i)
+UNION ALL
+SELECT zip_code, 'income_only' AS side FROM i WHERE zip_code NOT IN (SELECT zip_code FROM p)
+"""
+CONVERT_GEOJSON_TO_PARQUET_SQL = (
+    "SELECT doc_id, objectid, ct20, bg20, cb20, ctcb20, feat_type, city, comm, zcta20, housing20, pop20, "
+    "shape_area FROM (SELECT doc_id, unnest(features, recursive := true) FROM census_blocks)"
+)

@@ -295,3 +295,41 @@ def relocate_stations_kmeans(spark: SparkSession, data_dir: str, iterations: int
         .where(~((F.col("lat") == 0) & (F.col("lon") == 0)))
     )
     return relocate_centres(points, common.stations(spark, data_dir), iterations)
+
+
+# Reference SQL (DuckDB) for the other nearest-station reports.
+JOIN_CROSS_BROADCAST_SQL = f"""
+SELECT c.dr_no AS incident_id, s.division,
+       {common.HAVERSINE_SQL.format(lat1="c.lat_num", lon1="c.lon_num", lat2="s.station_lat", lon2="s.station_lon")} AS distance_miles
+FROM ({common.CRIMES_TYPED_SQL}) c CROSS JOIN ({common.STATIONS_TYPED_SQL}) s
+WHERE c.lat_num IS NOT NULL AND c.lon_num IS NOT NULL
+"""
+WINDOW_ROW_NUMBER_SQL = f"""
+SELECT incident_id, division, distance_miles,
+       CAST(row_number() OVER (PARTITION BY incident_id ORDER BY distance_miles, division) AS INTEGER) AS rn
+FROM ({JOIN_CROSS_BROADCAST_SQL}) WHERE distance_miles IS NOT NULL
+"""
+NEAREST_VS_REPORTED_DIVISION_SQL = f"""
+WITH per_area AS (
+  SELECT area, dr_no, arg_min(prec, (d, division)) AS prec
+  FROM (
+    SELECT c.area, c.dr_no, s.division, s.prec,
+           {common.HAVERSINE_SQL.format(lat1="c.lat_num", lon1="c.lon_num", lat2="s.station_lat", lon2="s.station_lon")} AS d
+    FROM ({common.CRIMES_TYPED_SQL}) c CROSS JOIN ({common.STATIONS_TYPED_SQL}) s
+    WHERE c.lat_num IS NOT NULL AND c.lon_num IS NOT NULL
+      AND s.station_lat IS NOT NULL AND s.station_lon IS NOT NULL
+  ) GROUP BY area, dr_no
+)
+SELECT area, count(*)::BIGINT AS incidents,
+       count(*) FILTER (WHERE prec IS DISTINCT FROM {common.WHOLE_SQL.format(c="area")})::BIGINT AS elsewhere,
+       {common.ROUND_SQL.format(x="count(*) FILTER (WHERE prec IS DISTINCT FROM " + common.WHOLE_SQL.format(c="area") + ") / count(*) * 100.0", d=3)} AS elsewhere_pct
+FROM per_area GROUP BY area ORDER BY area
+"""
+HAVERSINE_DISTANCE_SQL = f"""
+SELECT c.dr_no AS incident_id, c.area, s.division,
+       {common.HAVERSINE_SQL.format(lat1="c.lat_num", lon1="c.lon_num", lat2="s.station_lat", lon2="s.station_lon")} AS distance_miles
+FROM ({common.CRIMES_TYPED_SQL}) c JOIN ({common.STATIONS_TYPED_SQL}) s
+  ON s.prec = {common.WHOLE_SQL.format(c="c.area")}
+WHERE c.lat_num IS NOT NULL AND c.lon_num IS NOT NULL
+  AND s.station_lat IS NOT NULL AND s.station_lon IS NOT NULL
+"""

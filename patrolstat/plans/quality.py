@@ -129,3 +129,53 @@ def latest_report_per_incident(
     """Amended reports merged to their latest filed version, written as Parquet."""
     result = latest_reports(common.crimes(spark, data_dir))
     return write_parquet(result, output_dir or work_dir(spark, "latest_report_per_incident"))
+
+
+# Reference SQL (DuckDB) for the repeated report numbers and the quality counts.
+REPEATED_INCIDENT_IDS_SQL = f"""
+SELECT dr_no, CAST(sum(copies) AS BIGINT) AS row_count, count(*)::BIGINT AS versions,
+       CAST(min(CAST(rptd_ts AS DATE)) AS DATE) AS first_rptd, CAST(max(CAST(rptd_ts AS DATE)) AS DATE) AS last_rptd
+FROM (
+  SELECT *, {common.DATE_SQL.format(c="date_rptd")} AS rptd_ts
+  FROM (SELECT *, count(*) AS copies
+        FROM (SELECT * FROM crime_hist UNION ALL BY NAME SELECT * FROM crime_recent) GROUP BY ALL)
+)
+GROUP BY dr_no HAVING sum(copies) > 1
+"""
+CRIME_QUALITY_REPORT_SQL = f"""
+WITH rows AS (
+  SELECT 'crime_hist' AS source, * FROM crime_hist
+  UNION ALL BY NAME SELECT 'crime_recent' AS source, * FROM crime_recent
+), ids AS (SELECT dr_no, count(*) AS n FROM rows GROUP BY dr_no),
+flags AS (
+  SELECT source,
+    ({common.DATE_SQL.format(c="date_occ")}) IS NULL AS date_unparsed,
+    coalesce(({common.WHOLE_SQL.format(c="time_occ")}) IS NULL
+      OR ({common.WHOLE_SQL.format(c="time_occ")}) BETWEEN 460 AND 499
+      OR ({common.WHOLE_SQL.format(c="time_occ")}) BETWEEN 1160 AND 1199
+      OR ({common.WHOLE_SQL.format(c="time_occ")}) BETWEEN 1660 AND 1699
+      OR ({common.WHOLE_SQL.format(c="time_occ")}) BETWEEN 2060 AND 2099, false) AS time_unbanded,
+    ({common.DECIMAL_SQL.format(c="lat")}) IS NULL OR ({common.DECIMAL_SQL.format(c="lon")}) IS NULL AS coords_missing,
+    coalesce(({common.DECIMAL_SQL.format(c="lat")}) = 0 AND ({common.DECIMAL_SQL.format(c="lon")}) = 0, false) AS coords_zero,
+    premis_desc IS NULL AS premise_missing,
+    ids.n > 1 AS id_repeated
+  FROM rows JOIN ids USING (dr_no)
+), src AS (SELECT unnest(['crime_hist', 'crime_recent']) AS source),
+issues AS (SELECT unnest(['date_unparsed', 'time_unbanded', 'coords_missing', 'coords_zero',
+                          'premise_missing', 'id_repeated']) AS issue),
+counts AS (
+  UNPIVOT (
+    SELECT source,
+      count(*) FILTER (WHERE date_unparsed) AS date_unparsed,
+      count(*) FILTER (WHERE time_unbanded) AS time_unbanded,
+      count(*) FILTER (WHERE coords_missing) AS coords_missing,
+      count(*) FILTER (WHERE coords_zero) AS coords_zero,
+      count(*) FILTER (WHERE premise_missing) AS premise_missing,
+      count(*) FILTER (WHERE id_repeated) AS id_repeated
+    FROM flags GROUP BY source
+  ) ON date_unparsed, time_unbanded, coords_missing, coords_zero, premise_missing, id_repeated
+  INTO NAME issue VALUE row_count
+)
+SELECT src.source, issues.issue, coalesce(counts.row_count, 0)::BIGINT AS row_count
+FROM src CROSS JOIN issues LEFT JOIN counts ON counts.source = src.source AND counts.issue = issues.issue
+"""

@@ -191,3 +191,29 @@ def street_crimes_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("premis_desc") == F.lit(STREET)).alias("street_crimes"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the other time-of-day counts.
+STREET_SHARE_BY_PERIOD_PER_YEAR_SQL = f"""
+SELECT year, period, {common.ROUND_SQL.format(x="street_crimes / total_crimes * 100.0", d=3)} AS street_pct,
+       total_crimes, street_crimes
+FROM (
+  SELECT CAST(year(occ_ts) AS INTEGER) AS year, {common.PERIOD_SQL} AS period,
+         count(*)::BIGINT AS total_crimes,
+         count(*) FILTER (WHERE premis_desc = 'STREET')::BIGINT AS street_crimes
+  FROM ({common.CRIMES_TYPED_SQL})
+  WHERE occ_ts IS NOT NULL AND ({common.PERIOD_SQL}) IS NOT NULL
+  GROUP BY 1, 2
+)
+"""
+CRIME_HOUR_HISTOGRAM_SQL = f"""
+SELECT CAST(time_int // 100 AS INTEGER) AS hour, count(*)::BIGINT AS crime_total
+FROM ({common.CRIMES_TYPED_SQL})
+WHERE time_int BETWEEN 0 AND 2359 AND time_int % 100 < 60
+GROUP BY 1
+"""
+STREET_CRIMES_PER_AREA_SQL = f"""
+SELECT area, count(*)::BIGINT AS total_crimes,
+       count(*) FILTER (WHERE premis_desc = 'STREET')::BIGINT AS street_crimes
+FROM ({common.CRIMES_TYPED_SQL}) GROUP BY area
+"""
