@@ -179,3 +179,33 @@ counts AS (
 SELECT src.source, issues.issue, coalesce(counts.row_count, 0)::BIGINT AS row_count
 FROM src CROSS JOIN issues LEFT JOIN counts ON counts.source = src.source AND counts.issue = issues.issue
 """
+
+
+def report_delay_by_year(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Days from occurrence to filing, per year of filing: row count, mean, and approximate
+    median and 90th percentile.
+
+    Late reports reach years back; this sizes how far, which decides how long a streaming
+    job must keep monthly counts open. Rows with either date unparsed are left out.
+    """
+    crimes = common.crimes(spark, data_dir).select("date_occ", "date_rptd")
+    delays = crimes.select(
+        F.year(parse_report_date("date_rptd")).alias("report_year"),
+        F.datediff(parse_report_date("date_rptd"), parse_report_date("date_occ")).alias("delay_days"),
+    ).where(F.col("report_year").isNotNull() & F.col("delay_days").isNotNull())
+    q = F.percentile_approx("delay_days", [0.5, 0.9], accuracy)
+    return (
+        delays.groupBy("report_year")
+        .agg(
+            F.count(F.lit(1)).alias("reports"),
+            F.round(F.avg("delay_days"), 3).alias("mean_delay_days"),
+            q.alias("q"),
+        )
+        .select(
+            "report_year",
+            "reports",
+            "mean_delay_days",
+            F.col("q")[0].alias("p50_delay_days"),
+            F.col("q")[1].alias("p90_delay_days"),
+        )
+    )

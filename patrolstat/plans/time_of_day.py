@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolstat.functions.bands import DEFAULT_BANDS, Band, time_band_python
@@ -217,3 +217,46 @@ SELECT area, count(*)::BIGINT AS total_crimes,
        count(*) FILTER (WHERE premis_desc = 'STREET')::BIGINT AS street_crimes
 FROM ({common.CRIMES_TYPED_SQL}) GROUP BY area
 """
+
+
+# Victim age bands, inclusive bounds; ages 0 and -1 mean unknown in the report files.
+AGE_BANDS = (
+    ("1-17", 1, 17),
+    ("18-29", 18, 29),
+    ("30-44", 30, 44),
+    ("45-64", 45, 64),
+    ("65+", 65, None),
+)
+UNKNOWN_AGE = "unknown"
+
+
+def age_band(age: Column) -> Column:
+    """The band label of a whole-number victim age; NULL or non-positive ages are unknown."""
+    expr = F.when(age.isNull() | (age <= 0), F.lit(UNKNOWN_AGE))
+    for label, lo, hi in AGE_BANDS:
+        expr = expr.when(age >= lo if hi is None else age.between(lo, hi), F.lit(label))
+    return expr
+
+
+def crimes_by_victim_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crime rows per reporting area and victim age band, unknown ages counted apart."""
+    crimes = common.crimes(spark, data_dir).select("area", "vict_age")
+    return (
+        crimes.groupBy("area", age_band(whole_number("vict_age")).alias("age_band"))
+        .agg(F.count(F.lit(1)).alias("crime_total"))
+    )
+
+
+# Reference SQL (DuckDB) for the victim age bands.
+CRIMES_BY_VICTIM_AGE_BAND_SQL = f"""
+SELECT area,
+       CASE WHEN age IS NULL OR age <= 0 THEN 'unknown'
+            WHEN age BETWEEN 1 AND 17 THEN '1-17'
+            WHEN age BETWEEN 18 AND 29 THEN '18-29'
+            WHEN age BETWEEN 30 AND 44 THEN '30-44'
+            WHEN age BETWEEN 45 AND 64 THEN '45-64'
+            ELSE '65+' END AS age_band,
+       count(*)::BIGINT AS crime_total
+FROM (SELECT area, {common.WHOLE_SQL.format(c="vict_age")} AS age FROM ({common.CRIMES_TYPED_SQL}))
+GROUP BY 1, 2
+"""

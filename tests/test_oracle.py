@@ -61,6 +61,7 @@ CASES = {
     "nearest_vs_reported_division": (nearest.nearest_vs_reported_division, nearest.NEAREST_VS_REPORTED_DIVISION_SQL, True),
     "crime_quality_report": (quality.crime_quality_report, quality.CRIME_QUALITY_REPORT_SQL, False),
     "repeated_incident_ids": (quality.repeated_incident_ids, quality.REPEATED_INCIDENT_IDS_SQL, False),
+    "crimes_by_victim_age_band": (time_of_day.crimes_by_victim_age_band, time_of_day.CRIMES_BY_VICTIM_AGE_BAND_SQL, False),
 }
 
 
