@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A whole decimal numeral, optionally signed, with surrounding spaces allowed.
-WHOLE_NUMERAL = r"^\s*[+-]?[0-9]+\s*$"
-# A decimal numeral with an optional fraction; no exponent, no NaN or Infinity.
-DECIMAL_NUMERAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+# Characters a whole or decimal numeral may contain. Text made only of these that also
+# casts is a numeral: the check rejects exponents ('1e3'), 'NaN', 'Infinity', type
+# suffixes and hex forms that a plain cast would accept, without running a regex.
+WHOLE_CHARS = "0123456789+- \t\n\r"
+DECIMAL_CHARS = WHOLE_CHARS + "."
 # Report dates come as 'MM/DD/YYYY hh:mm:ss AM|PM' or ISO 'YYYY-MM-DD', the latter
 # optionally followed by 'T' or a space and a time of day.
 US_DATE_TIME = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M$"
@@ -28,16 +29,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _only(c: Column, chars: str) -> Column:
+    return F.translate(c, chars, "") == F.lit("")
+
+
 def whole_number(c: Column | str, type_name: str = "int") -> Column:
-    """Text to an integer; only a whole decimal numeral parses ('0005' is 5, '12:30' is NULL)."""
+    """Text to an integer; only a whole decimal numeral parses ('0005' is 5, '12:30' is NULL).
+
+    Surrounding spaces are allowed; out-of-range values are NULL.
+    """
     c = _col(c)
-    return F.when(c.rlike(WHOLE_NUMERAL), c.try_cast(type_name))
+    return F.when(_only(c, WHOLE_CHARS), c.try_cast(type_name))
 
 
 def decimal_number(c: Column | str) -> Column:
     """Text to a double; only a plain decimal numeral parses ('0' and '0.0' are 0.0)."""
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_NUMERAL), c.try_cast("double"))
+    return F.when(_only(c, DECIMAL_CHARS), c.try_cast("double"))
 
 
 def clean_digits(c: Column | str) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -257,12 +258,19 @@ def relocate_centres(
         r["site"]: (r["s_lat"], r["s_lon"]) for r in usable_sites(centres).collect()
     }
     counts: dict[str, int] = {name: 0 for name in current}
-    for _ in range(max(iterations, 0) if current else 0):
-        stats = _assign_and_average(points, sorted(current.items()))
-        counts = {name: 0 for name in current}
-        for r in stats:
-            current[r["division"]] = (r["mean_lat"], r["mean_lon"])
-            counts[r["division"]] = r["n"]
+    # Every iteration rescans the same points: keep their parsed coordinates (16 bytes a
+    # row) in executor memory, spilling to disk. A lost executor's blocks are recomputed
+    # from the scan, so the loop survives executor loss.
+    cached = points.select("lat", "lon").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(max(iterations, 0) if current else 0):
+            stats = _assign_and_average(cached, sorted(current.items()))
+            counts = {name: 0 for name in current}
+            for r in stats:
+                current[r["division"]] = (r["mean_lat"], r["mean_lon"])
+                counts[r["division"]] = r["n"]
+    finally:
+        cached.unpersist()
     rows = [(n, la, lo, counts.get(n, 0)) for n, (la, lo) in sorted(current.items())]
     return spark.createDataFrame(
         rows, "division string, centre_lat double, centre_lon double, crime_count bigint"
