@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolstat.functions.parsing import decimal_number, parse_report_date, whole_number
+from patrolstat.operators.joins import DEFAULT_BROADCAST_ROWS, join_with_hint
 from patrolstat.plans import common
 from patrolstat.sources.crime import CRIME_COLUMNS, load_crimes
 from patrolstat.sources.sinks import write_parquet
@@ -41,13 +42,17 @@ def _crimes_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crime_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source file and issue, the number of rows with that issue (zeros included)."""
+    """Per source file and issue, the number of rows with that issue (zeros included).
+
+    Row-level issues are counted by one aggregate per source file. Repeated report numbers
+    need counts across both files: one partial aggregate per report number carries a row
+    count per file, and a second, tiny aggregate adds up the rows of repeated numbers.
+    """
     crimes = _crimes_with_source(spark, data_dir)
     t = whole_number("time_occ")
     lat, lon = decimal_number("lat"), decimal_number("lon")
     flags = crimes.select(
         "source",
-        "dr_no",
         parse_report_date("date_occ").isNull().alias("date_unparsed"),
         (
             t.isNull()
@@ -60,52 +65,58 @@ def crime_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         ((lat == 0) & (lon == 0)).alias("coords_zero"),
         F.col("premis_desc").isNull().alias("premise_missing"),
     )
-    per_id_source = flags.groupBy("dr_no", "source").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(i)).alias(i) for i in QUALITY_ISSUES[:-1]],
-    )
-    per_id = per_id_source.withColumn(
-        "id_rows", F.sum("rows").over(_by_id())
+    row_issues = flags.groupBy("source").agg(*[F.count_if(F.col(i)).alias(i) for i in QUALITY_ISSUES[:-1]])
+    per_id = crimes.groupBy("dr_no").agg(
+        *[F.count_if(F.col("source") == F.lit(t)).alias(t) for t in CRIME_TABLES]
     )
-    totals = per_id.groupBy("source").agg(
-        *[F.sum(i).alias(i) for i in QUALITY_ISSUES[:-1]],
-        F.sum(F.when(F.col("id_rows") > 1, F.col("rows")).otherwise(0)).alias("id_repeated"),
+    repeated = per_id.where(sum((F.col(t) for t in CRIME_TABLES), F.lit(0)) > 1).agg(
+        *[F.sum(t).alias(t) for t in CRIME_TABLES]
     )
-    stacked = totals.select(
+    id_issue = repeated.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(t).alias("source"), F.col(t).alias("row_count")) for t in CRIME_TABLES])
+        ).alias("x")
+    ).select("x.source", F.lit("id_repeated").alias("issue"), "x.row_count")
+    stacked = row_issues.select(
         "source",
         F.explode(
-            F.array(*[F.struct(F.lit(i).alias("issue"), F.col(i).alias("row_count")) for i in QUALITY_ISSUES])
+            F.array(*[F.struct(F.lit(i).alias("issue"), F.col(i).alias("row_count")) for i in QUALITY_ISSUES[:-1]])
         ).alias("x"),
-    ).select("source", "x.issue", F.col("x.row_count").cast("long").alias("row_count"))
+    ).select("source", "x.issue", "x.row_count").unionByName(id_issue)
     grid = spark.createDataFrame(
         [(s, i) for s in CRIME_TABLES for i in QUALITY_ISSUES], "source string, issue string"
     )
     return grid.join(stacked, ["source", "issue"], "left").select(
-        "source", "issue", F.coalesce("row_count", F.lit(0).cast("long")).alias("row_count")
+        "source", "issue", F.coalesce(F.col("row_count").cast("long"), F.lit(0).cast("long")).alias("row_count")
     )
 
 
-def _by_id():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("dr_no")
-
-
-def repeated_incident_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_incident_ids(
+    spark: SparkSession, data_dir: str, broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Report numbers on two or more rows: row count, distinct versions, first and last
-    report date."""
+    report date.
+
+    Repeated numbers are found from an aggregate of ``dr_no`` alone; only their rows are
+    then grouped by all 26 columns to count distinct versions, so the wide shuffle covers
+    the repeated rows, not the whole table. The repeated numbers are broadcast to that
+    semi-join only after a count against ``broadcast_max_rows``.
+    """
     crimes = common.crimes(spark, data_dir)
-    versions = crimes.groupBy(*CRIME_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    rptd = F.to_date(parse_report_date("date_rptd"))
-    return (
-        versions.groupBy("dr_no")
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.count(F.lit(1)).alias("versions"),
-            F.min(rptd).alias("first_rptd"),
-            F.max(rptd).alias("last_rptd"),
-        )
+    ids = (
+        crimes.groupBy("dr_no")
+        .agg(F.count(F.lit(1)).alias("row_count"))
         .where(F.col("row_count") > 1)
+        .select("dr_no")
+    )
+    rows = join_with_hint(crimes, ids, "dr_no", how="left_semi", hint="broadcast", broadcast_max_rows=broadcast_max_rows)
+    versions = rows.groupBy(*CRIME_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    rptd = F.to_date(parse_report_date("date_rptd"))
+    return versions.groupBy("dr_no").agg(
+        F.sum("copies").alias("row_count"),
+        F.count(F.lit(1)).alias("versions"),
+        F.min(rptd).alias("first_rptd"),
+        F.max(rptd).alias("last_rptd"),
     )
 
 
