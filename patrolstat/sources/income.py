@@ -11,9 +11,9 @@ from patrolstat.functions.parsing import clean_digits, parse_money
 def read_income_csv(spark: SparkSession, path: str) -> DataFrame:
     """The raw income file: ';' separates fields, so '$52,806' stays one value.
 
-    Leading and trailing spaces are kept and empty fields read as NULL.
+    Leading and trailing spaces are kept; empty fields, quoted or not, read as NULL.
     """
-    return (
+    raw = (
         spark.read.option("header", True)
         .option("sep", ";")
         .option("quote", '"')
@@ -22,6 +22,7 @@ def read_income_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return raw.select([F.when(F.col(c) != "", F.col(c)).alias(c) for c in raw.columns])
 
 
 def clean_income(raw: DataFrame, zip_col: str = "zip_code", income_col: str = "estimated_median_income") -> DataFrame:
