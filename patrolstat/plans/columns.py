@@ -25,8 +25,8 @@ from patrolstat.functions.parsing import (
     whole_number,
 )
 from patrolstat.plans import common
-from patrolstat.sources.census import flatten_census_blocks
-from patrolstat.sources.tables import read_table
+from patrolstat.sources.census import flatten_census_blocks, read_census_blocks
+from patrolstat.sources.tables import read_table, table_path
 
 
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def filter_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_geojson_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per census block, one column per property; geometry dropped."""
-    return flatten_census_blocks(read_table(spark, data_dir, "census_blocks"))
+    return flatten_census_blocks(read_census_blocks(spark, table_path(data_dir, "census_blocks")))
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from patrolstat.functions.bands import DEFAULT_BANDS, Band, time_band
 from patrolstat.functions.parsing import decimal_number, parse_report_date, whole_number
-from patrolstat.sources.census import flatten_census_blocks
+from patrolstat.sources.census import flatten_census_blocks, read_census_blocks
 from patrolstat.sources.crime import load_crimes
 from patrolstat.sources.income import clean_income
 from patrolstat.sources.stations import clean_stations
-from patrolstat.sources.tables import crime_table_paths, read_table
+from patrolstat.sources.tables import crime_table_paths, read_table, table_path
 
 
 def crimes(
@@ -67,7 +67,7 @@ def stations(spark: SparkSession, data_dir: str, with_precinct: bool = False) ->
 
 def blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per census block with its properties (geometry never read)."""
-    return flatten_census_blocks(read_table(spark, data_dir, "census_blocks"))
+    return flatten_census_blocks(read_census_blocks(spark, table_path(data_dir, "census_blocks")))
 
 
 def income(spark: SparkSession, data_dir: str) -> DataFrame:

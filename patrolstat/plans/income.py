@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from patrolstat.operators.joins import join_with_hint
 from patrolstat.plans import common
-from patrolstat.sources.census import flatten_census_blocks
+from patrolstat.sources.census import flatten_census_blocks, read_census_blocks
 from patrolstat.sources.sinks import write_parquet, write_single_csv
-from patrolstat.sources.tables import read_table
+from patrolstat.sources.tables import table_path
 from patrolstat.sources.workspace import work_dir
 
 PER_CAPITA_COLUMNS = ("zip_code", "population_2020", "median_income", "per_capita_income_2020_2021")
@@ -158,7 +158,9 @@ def convert_geojson_to_parquet(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Census block documents flattened to one row per block and written as Parquet."""
-    flat = flatten_census_blocks(read_table(spark, data_dir, "census_blocks"), keep=("doc_id",))
+    flat = flatten_census_blocks(
+        read_census_blocks(spark, table_path(data_dir, "census_blocks")), keep=("doc_id",)
+    )
     return write_parquet(flat, output_dir or work_dir(spark, "census_blocks_flat"))
 
 

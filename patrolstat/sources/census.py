@@ -32,6 +32,7 @@ BLOCK_PROPERTIES = T.StructType(
 # avoids inferring mixed Polygon/MultiPolygon coordinates as strings.
 DOCUMENT_SCHEMA = T.StructType(
     [
+        T.StructField("doc_id", T.LongType()),
         T.StructField("type", T.StringType()),
         T.StructField("name", T.StringType()),
         T.StructField(
@@ -53,13 +54,15 @@ DOCUMENT_SCHEMA = T.StructType(
 def read_census_blocks(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Reads census block documents from Parquet, or from multi-line GeoJSON files.
 
-    A multi-line JSON file is parsed whole by one task, so parallelism comes from having
-    several files; the properties-only schema keeps each parse small.
+    Both read with the properties-only schema. Spark does not prune nested fields through
+    ``explode`` of an array, so without it every polygon ring would be read and dropped;
+    with it the Parquet reader never requests the geometry column chunks. A multi-line JSON
+    file is parsed whole by one task, so its parallelism comes from having several files.
     """
     if fmt == "parquet":
-        return spark.read.parquet(path)
+        return spark.read.schema(DOCUMENT_SCHEMA).parquet(path)
     if fmt == "geojson":
-        return spark.read.schema(DOCUMENT_SCHEMA).option("multiLine", True).json(path)
+        return spark.read.schema(DOCUMENT_SCHEMA).option("multiLine", True).json(path).drop("doc_id")
     raise ValueError(f"unknown census block format: {fmt!r}")
 
 
