@@ -243,3 +243,25 @@ SCAN_GEOJSON_PROPERTIES_SQL = (
     "SELECT objectid, ct20, bg20, cb20, ctcb20, feat_type, city, comm, zcta20, housing20, pop20, shape_area "
     f"FROM ({common.BLOCKS_SQL})"
 )
+
+
+def derive_incident_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every crime row with derived columns appended: the integer time, its part of the
+    day, the parsed occurrence timestamp and its year and month (NULL where unparsed)."""
+    t = whole_number("time_occ")
+    ts = parse_report_date("date_occ")
+    return common.crimes(spark, data_dir).select(
+        F.col("dr_no").alias("incident_id"),
+        t.alias("time_occ"),
+        time_band(t).alias("period"),
+        ts.alias("occ_ts"),
+        F.year(ts).alias("year"),
+        F.month(ts).alias("month"),
+    )
+
+
+DERIVE_INCIDENT_COLUMNS_SQL = f"""
+SELECT dr_no AS incident_id, time_int AS time_occ, {common.PERIOD_SQL} AS period, occ_ts,
+       CAST(year(occ_ts) AS INTEGER) AS year, CAST(month(occ_ts) AS INTEGER) AS month
+FROM ({_C})
+"""

@@ -193,3 +193,58 @@ CONVERT_GEOJSON_TO_PARQUET_SQL = (
     "SELECT doc_id, objectid, ct20, bg20, cb20, ctcb20, feat_type, city, comm, zcta20, housing20, pop20, "
     "shape_area FROM (SELECT doc_id, unnest(features, recursive := true) FROM census_blocks)"
 )
+
+
+def zip_income_join(spark: SparkSession, data_dir: str, hint: str = "auto") -> DataFrame:
+    """ZIP codes with population above zero joined with the income lines, under a join hint:
+    (zip_code, population_2020, median_income), one row per matching income line."""
+    population = (
+        zip_population(common.blocks(spark, data_dir))
+        .where(F.col("population_2020") > 0)
+        .select("zip_code", "population_2020")
+    )
+    return join_with_hint(population, common.income(spark, data_dir), "zip_code", hint=hint)
+
+
+def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population-income join with the strategy left to Spark."""
+    return zip_income_join(spark, data_dir, "auto")
+
+
+def join_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population-income join as a broadcast hash join of the checked income side."""
+    return zip_income_join(spark, data_dir, "broadcast")
+
+
+def join_sort_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population-income join as a sort-merge join."""
+    return zip_income_join(spark, data_dir, "merge")
+
+
+def join_shuffle_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population-income join as a shuffled hash join."""
+    return zip_income_join(spark, data_dir, "shuffle_hash")
+
+
+def join_replicate_nl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population-income join as a nested loop with the key equality as its condition."""
+    return zip_income_join(spark, data_dir, "shuffle_replicate_nl")
+
+
+def populated_zip_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population per ZIP over populated blocks only: blocks with NULL or non-positive
+    population are filtered out, then populations are added per ZIP (partial, then final)."""
+    return zip_population(common.blocks(spark, data_dir), populated_blocks_only=True).select(
+        "zip_code", "population_2020"
+    )
+
+
+# Reference SQL (DuckDB) for the population-income join and the populated-block sums.
+ZIP_INCOME_JOIN_SQL = f"""
+SELECT p.zip_code, p.population_2020, i.median_income
+FROM ({AGG_HAVING_SQL}) p JOIN ({common.INCOME_CLEAN_SQL}) i ON p.zip_code = i.zip_code
+"""
+POPULATED_ZIP_POPULATION_SQL = f"""
+SELECT zcta20 AS zip_code, CAST(sum(pop20) AS BIGINT) AS population_2020
+FROM ({common.BLOCKS_SQL}) WHERE zcta20 IS NOT NULL AND pop20 > 0 GROUP BY zcta20
+"""

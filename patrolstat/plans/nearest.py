@@ -341,3 +341,9 @@ FROM ({common.CRIMES_TYPED_SQL}) c JOIN ({common.STATIONS_TYPED_SQL}) s
 WHERE c.lat_num IS NOT NULL AND c.lon_num IS NOT NULL
   AND s.station_lat IS NOT NULL AND s.station_lon IS NOT NULL
 """
+
+
+def join_cross_hinted(spark: SparkSession, data_dir: str, hint: str = "shuffle_replicate_nl") -> DataFrame:
+    """The crime-station pairs requested under a nested-loop hint; the rows are the same as
+    for every other hint, as the pairs come from the counted station list, not a join."""
+    return join_cross_broadcast(spark, data_dir, hint)

@@ -260,3 +260,30 @@ SELECT area,
 FROM (SELECT area, {common.WHOLE_SQL.format(c="vict_age")} AS age FROM ({common.CRIMES_TYPED_SQL}))
 GROUP BY 1, 2
 """
+
+
+def period_counts_left_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per band: total crimes left-joined with street crimes, a missing street count as 0.
+
+    Both sides are partial counts of a handful of rows; the left join keeps bands with no
+    street crime.
+    """
+    banded = common.with_period(common.crimes(spark, data_dir).select("time_occ", "premis_desc"))
+    totals = banded.groupBy("period").agg(F.count(F.lit(1)).alias("total_crimes"))
+    streets = (
+        banded.where(F.col("premis_desc") == F.lit(STREET))
+        .groupBy("period")
+        .agg(F.count(F.lit(1)).alias("street_crimes"))
+    )
+    return join_with_hint(totals, streets, "period", how="left").select(
+        "period", "total_crimes", F.coalesce("street_crimes", F.lit(0).cast("long")).alias("street_crimes")
+    )
+
+
+# Reference SQL (DuckDB) for the band counts.
+PERIOD_COUNTS_SQL = f"""
+SELECT period, count(*)::BIGINT AS total_crimes,
+       count(*) FILTER (WHERE premis_desc = 'STREET')::BIGINT AS street_crimes
+FROM (SELECT {common.PERIOD_SQL} AS period, premis_desc FROM ({common.CRIMES_TYPED_SQL}))
+WHERE period IS NOT NULL GROUP BY period
+"""

@@ -78,3 +78,9 @@ def flatten_census_blocks(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     return exploded.select(
         *keep, *[F.col("f.properties").getField(n).alias(n) for n in prop_type.fieldNames()]
     )
+
+
+def geojson_properties(spark: SparkSession, path: str) -> DataFrame:
+    """Census blocks from multi-line GeoJSON FeatureCollection files, one row per feature,
+    one column per property."""
+    return flatten_census_blocks(read_census_blocks(spark, path, "geojson"))

@@ -61,6 +61,15 @@ CASES = {
     "nearest_vs_reported_division": (nearest.nearest_vs_reported_division, nearest.NEAREST_VS_REPORTED_DIVISION_SQL, True),
     "crime_quality_report": (quality.crime_quality_report, quality.CRIME_QUALITY_REPORT_SQL, False),
     "repeated_incident_ids": (quality.repeated_incident_ids, quality.REPEATED_INCIDENT_IDS_SQL, False),
+    "derive_incident_columns": (columns.derive_incident_columns, columns.DERIVE_INCIDENT_COLUMNS_SQL, False),
+    "join_inner": (income.join_inner, income.ZIP_INCOME_JOIN_SQL, False),
+    "join_broadcast": (income.join_broadcast, income.ZIP_INCOME_JOIN_SQL, False),
+    "join_sort_merge": (income.join_sort_merge, income.ZIP_INCOME_JOIN_SQL, False),
+    "join_shuffle_hash": (income.join_shuffle_hash, income.ZIP_INCOME_JOIN_SQL, False),
+    "join_replicate_nl": (income.join_replicate_nl, income.ZIP_INCOME_JOIN_SQL, False),
+    "period_counts_left_fill": (time_of_day.period_counts_left_fill, time_of_day.PERIOD_COUNTS_SQL, False),
+    "populated_zip_population": (income.populated_zip_population, income.POPULATED_ZIP_POPULATION_SQL, False),
+    "join_cross_hinted": (nearest.join_cross_hinted, nearest.JOIN_CROSS_BROADCAST_SQL, False),
     "crimes_by_victim_age_band": (time_of_day.crimes_by_victim_age_band, time_of_day.CRIMES_BY_VICTIM_AGE_BAND_SQL, False),
 }
 

@@ -98,3 +98,22 @@ def test_streams_survive_restarts_and_match_batch(spark, odd, tmp_path):
     assert share.collect() == time_of_day.street_share(crimes).collect()
     batch = nearest.division_stats(nearest.nearest_per_incident(crimes, stations)).collect()
     assert near.collect() == batch
+
+
+def test_geojson_documents_flatten_to_properties(spark, tmp_path):
+    from patrolstat.sources.census import geojson_properties
+
+    # A made-up FeatureCollection with a Polygon, a MultiPolygon, a NULL population and an
+    # extra property; a second document with no features.
+    doc = """{"type": "FeatureCollection", "name": "blocks",
+      "features": [
+        {"type": "Feature", "id": 1, "properties": {"objectid": 1, "zcta20": "90001", "pop20": 12, "extra": "x"},
+         "geometry": {"type": "Polygon", "coordinates": [[[-118.1, 34.0], [-118.2, 34.0], [-118.1, 34.1]]]}},
+        {"type": "Feature", "id": 2, "properties": {"objectid": 2, "zcta20": null, "pop20": null},
+         "geometry": {"type": "MultiPolygon", "coordinates": [[[[-118.1, 34.0], [-118.2, 34.0], [-118.1, 34.1]]]]}}
+      ]}"""
+    (tmp_path / "a.geojson").write_text(doc)
+    (tmp_path / "b.geojson").write_text('{"type": "FeatureCollection", "name": "empty", "features": []}')
+    rows = sorted(geojson_properties(spark, str(tmp_path)).collect(), key=lambda r: r.objectid)
+    assert [(r.objectid, r.zcta20, r.pop20) for r in rows] == [(1, "90001", 12), (2, None, None)]
+    assert "geometry" not in rows[0].asDict()
