@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patrolstat.sources.workspace import ensure_checkpoint_dir
+
 
 def count_with_share(
     df: DataFrame,
@@ -62,3 +64,72 @@ def top_k_within(
     the shuffle, so each map task forwards at most k rows per group.
     """
     return rank_within(df, partition, order, name, method).where(F.col(name) <= k)
+
+
+def positions_within(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    weight: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Adds ``first_rn``: the 1-based position of each row's first unit inside its key, when
+    the key's rows are ordered by ``order`` and a row stands for ``weight`` positions.
+
+    A window partitioned by the key would put every row of a key in one task, so a key
+    holding a third of all rows would run alone. Instead the rows are range-partitioned on
+    (key, *order): the sampled range bounds split such a key across partitions. Positions
+    are counted inside each range partition (windows partitioned by the partition id, all
+    about equal in size); a key that continues from earlier partitions is then shifted by
+    the weight it had there. Only a partition's first key can continue, so those carries
+    are at most one row per partition: they are collected, checked and broadcast.
+
+    The ranked rows are checkpointed to the session's checkpoint folder before the
+    partition edges are read, so both passes see the same range partitioning, also when an
+    executor is lost and blocks are recomputed.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, *order).withColumn("_pid", F.spark_partition_id())
+    running = Window.partitionBy("_pid").orderBy(key, *order).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(weight).over(running), F.lit(0))
+    local = (
+        ranged.withColumn("_before", before)
+        .withColumn("_key_start", F.min("_before").over(Window.partitionBy("_pid", key)))
+        .withColumn("_local", F.col("_before") - F.col("_key_start") + 1)
+        .drop("_before", "_key_start")
+        .checkpoint(eager=True)
+    )
+    edges = (
+        local.groupBy("_pid", key)
+        .agg(F.sum(weight).alias("_w"))
+        .groupBy("_pid")
+        .agg(
+            F.min(key).alias("first"),
+            F.max(key).alias("last"),
+            F.min_by("_w", key).alias("first_w"),
+            F.max_by("_w", key).alias("last_w"),
+        )
+        .orderBy("_pid")
+        .collect()
+    )
+    carries = []
+    prev_last, carried = None, 0
+    for e in edges:
+        carry = carried if e["first"] == prev_last else 0
+        if carry:
+            carries.append((e["_pid"], e["first"], carry))
+        carried = carry + e["first_w"] if e["first"] == e["last"] else e["last_w"]
+        prev_last = e["last"]
+    key_type = df.schema[key].dataType.simpleString()
+    shifts = spark.createDataFrame(carries, f"_pid int, _first {key_type}, _carry bigint")
+    joined = local.join(
+        F.broadcast(shifts),
+        (local["_pid"] == shifts["_pid"]) & (local[key] == shifts["_first"]),
+        "left",
+    )
+    return joined.select(
+        *[local[c] for c in df.columns],
+        (local["_local"] + F.coalesce(shifts["_carry"], F.lit(0))).alias("first_rn"),
+    )

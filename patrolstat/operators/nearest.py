@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from patrolstat.functions.geo import haversine_miles
+from patrolstat.operators.aggregates import positions_within
 from patrolstat.operators.joins import bounded_count
 
 DistanceFn = Callable[[Column, Column, Column, Column], Column]
@@ -282,13 +283,16 @@ def ranked_site_pairs(
     site_lat: str = "station_lat",
     site_lon: str = "station_lon",
     distance: DistanceFn = haversine_miles,
+    expand_chunk: int = 100_000,
 ) -> DataFrame:
     """For each key, every (usable point row, usable site) pair numbered 1, 2, ... from the
     nearest, ties by site name: (key, site, distance, rn).
 
     Identical points of one key give interchangeable pairs, so they are first collapsed
     with a count (a partial aggregate), ranked once, and expanded back with consecutive
-    numbers. Exact copies of a report therefore never pile up in one window partition.
+    numbers. Exact copies of a report therefore never pile up in one window partition, and
+    the numbering itself is range-partitioned (``positions_within``), so a key with a large
+    share of distinct points is split across tasks as well.
     """
     pts = (
         points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
@@ -300,15 +304,21 @@ def ranked_site_pairs(
         keep=(key, "copies"), usable_only=True, distance=distance,
     )
     grouped = pairs.groupBy(key, "distance", site_name).agg(F.sum("copies").alias("copies"))
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(key).orderBy("distance", site_name).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("copies").over(w), F.lit(0))
-    numbered = grouped.withColumn("first_rn", before + 1)
-    expanded = numbered.select(
-        key,
-        site_name,
-        "distance",
-        F.explode(F.sequence(F.col("first_rn"), F.col("first_rn") + F.col("copies") - 1)).alias("rn"),
+    numbered = positions_within(grouped, key, ["distance", site_name], "copies")
+    last_rn = F.col("first_rn") + F.col("copies") - 1
+    small = numbered.where(F.col("copies") <= expand_chunk).select(
+        key, site_name, "distance", F.explode(F.sequence(F.col("first_rn"), last_rn)).alias("rn")
     )
+    # A pair standing for more identical copies than ``expand_chunk`` is cut into chunks,
+    # which are spread over tasks before expanding, so no task emits millions of rows
+    # for one pair.
+    n_chunks = F.floor((F.col("copies") - 1) / F.lit(expand_chunk)).cast("long")
+    chunks = numbered.where(F.col("copies") > expand_chunk).select(
+        key, site_name, "distance", "first_rn", "copies",
+        F.explode(F.sequence(F.lit(0).cast("long"), n_chunks)).alias("chunk"),
+    ).repartition(key, "distance", site_name, "chunk")
+    start = F.col("first_rn") + F.col("chunk") * F.lit(expand_chunk)
+    stop = F.least(start + F.lit(expand_chunk - 1), last_rn)
+    large = chunks.select(key, site_name, "distance", F.explode(F.sequence(start, stop)).alias("rn"))
+    expanded = small.unionByName(large)
     return expanded.withColumn("rn", F.col("rn").cast("int"))

@@ -30,6 +30,15 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, registered with the SparkContext so that
+    ``DataFrame.checkpoint`` can write below it."""
+    root = _checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path for one job run, below the session's checkpoint folder."""
     return f"{_checkpoint_root(spark)}/patrolstat/{name}-{uuid.uuid4().hex[:12]}"
