@@ -28,6 +28,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patrolstat.functions.geo import haversine_miles
 from patrolstat.operators.aggregates import positions_within
@@ -158,8 +159,11 @@ def nearest_site_by_key(
     if n_sites is not None:
         rows = good.orderBy("site").collect()
         if not rows:
-            return _empty_result(points.sparkSession, pts, keys, good, site_extra)
-        if opaque_distance:
+            # No usable site: a typed NULL candidate, so the result is empty but typed.
+            fields = [T.StructField("distance", T.DoubleType()), T.StructField("site", good.schema["site"].dataType)]
+            fields += [T.StructField(n, good.schema[n].dataType) for n in site_extra]
+            per_row = pts.select(*keys, F.lit(None).cast(T.StructType(fields)).alias("best"))
+        elif opaque_distance:
             per_row = _nearest_by_expansion(pts, rows, keys, site_extra, distance)
         else:
             best = nearest_of_rows(rows, p_lat, p_lon, site_extra, distance)
@@ -194,15 +198,6 @@ def _nearest_by_expansion(
     return expanded.select(*keys, cand.alias("best"))
 
 
-def _empty_result(spark, pts, keys, good, site_extra):
-    return pts.select(
-        *keys,
-        F.lit(None).cast("string").alias("site"),
-        F.lit(None).cast("double").alias("distance"),
-        *[F.lit(None).cast(good.schema[n].dataType).alias(n) for n in site_extra],
-    ).where(F.lit(False)).withColumnRenamed("site", "division")
-
-
 def _nearest_chunked(
     pts: DataFrame, good: DataFrame, keys: list[str], site_extra: Sequence[str],
     distance: DistanceFn, chunk_size: int,
