@@ -16,9 +16,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Functions of this package travel to Python workers by value, so executors need not
-# have the package installed for the UDF and mapInPandas routes.
-cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+
+
+def ship_by_value(fn):
+    """Returns ``fn`` after arranging that functions of this package travel to Python
+    workers by value, so executors need not have the package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+    return fn
 
 
 def label_udf(fn: Callable[[int | None], str | None]) -> Callable[..., Column]:
@@ -30,7 +34,7 @@ def label_udf(fn: Callable[[int | None], str | None]) -> Callable[..., Column]:
 
     # Nondeterministic keeps the optimizer from duplicating the call when the label is
     # filtered on before an aggregate.
-    return F.pandas_udf(apply, "string").asNondeterministic()
+    return F.pandas_udf(ship_by_value(apply), "string").asNondeterministic()
 
 
 def distance_udf(
@@ -49,4 +53,4 @@ def distance_udf(
             out.append(None if r is None or r != r else float(r))
         return pd.Series(out, dtype="float64")
 
-    return F.pandas_udf(apply, "double")
+    return F.pandas_udf(ship_by_value(apply), "double")

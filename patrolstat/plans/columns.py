@@ -12,7 +12,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstat.functions import udfs as _udfs  # registers by-value pickling
 from patrolstat.functions.bands import time_band
 from patrolstat.functions.parsing import (
     clean_digits as clean_digits_expr,
@@ -24,6 +23,7 @@ from patrolstat.functions.parsing import (
     parse_report_date,
     whole_number,
 )
+from patrolstat.functions.udfs import ship_by_value
 from patrolstat.plans import common
 from patrolstat.sources.census import flatten_census_blocks, read_census_blocks
 from patrolstat.sources.tables import read_table, table_path
@@ -176,7 +176,7 @@ def map_filter_rows(
             mapped = row_map(batch)
             yield mapped[row_filter(mapped).fillna(False).astype(bool)]
 
-    return df.mapInPandas(run, schema)
+    return df.mapInPandas(ship_by_value(run), schema)
 
 
 def row_map_filter(

@@ -2,7 +2,6 @@
 small tables with nulls, repeated rows and repeated keys."""
 
 import math
-import os
 
 import duckdb
 import numpy as np

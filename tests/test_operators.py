@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import Row
 
 from patrolstat.operators.aggregates import positions_within
 from patrolstat.operators.nearest import ranked_site_pairs

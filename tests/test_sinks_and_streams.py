@@ -4,7 +4,6 @@ import glob
 import os
 import shutil
 
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from patrolstat.plans import calendar, common, nearest, time_of_day
