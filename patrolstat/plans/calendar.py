@@ -124,7 +124,9 @@ def top_months_by_format(
     """Top three months per year from the raw CSV files or their Parquet copy, written as
     Parquet. Both formats give the same rows."""
     result = top_months(common.crimes(spark, paths=crime_paths, fmt=fmt))
-    return write_parquet(result, output_dir or work_dir(spark, "top_months_per_year_by_format"))
+    # A few rows per year: one file keeps the sorted order when the folder is read back
+    # (Spark reads the files of a folder largest first).
+    return write_parquet(result.coalesce(1), output_dir or work_dir(spark, "top_months_per_year_by_format"))
 
 
 def crimes_per_month(spark: SparkSession, data_dir: str) -> DataFrame:

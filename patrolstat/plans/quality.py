@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolstat.functions.parsing import decimal_number, parse_report_date, whole_number
-from patrolstat.operators.joins import DEFAULT_BROADCAST_ROWS, join_with_hint
 from patrolstat.plans import common
 from patrolstat.sources.crime import CRIME_COLUMNS, load_crimes
 from patrolstat.sources.sinks import write_parquet
@@ -91,25 +90,28 @@ def crime_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repeated_incident_ids(
-    spark: SparkSession, data_dir: str, broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def repeated_ids(crimes: DataFrame) -> DataFrame:
+    """Report numbers on two or more rows, from an aggregate of ``dr_no`` alone."""
+    return (
+        crimes.groupBy("dr_no")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .where(F.col("rows") > 1)
+        .select("dr_no")
+    )
+
+
+def repeated_incident_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report numbers on two or more rows: row count, distinct versions, first and last
     report date.
 
-    Repeated numbers are found from an aggregate of ``dr_no`` alone; only their rows are
-    then grouped by all 26 columns to count distinct versions, so the wide shuffle covers
-    the repeated rows, not the whole table. The repeated numbers are broadcast to that
-    semi-join only after a count against ``broadcast_max_rows``.
+    Only the rows of repeated numbers are grouped by all 26 columns to count distinct
+    versions, so the wide shuffle covers the repeated rows, not the whole table. Adaptive
+    execution measures the repeated numbers after their aggregate and broadcasts them to
+    the semi-join only when they fit under its broadcast threshold; otherwise the semi-join
+    is a sort-merge join.
     """
     crimes = common.crimes(spark, data_dir)
-    ids = (
-        crimes.groupBy("dr_no")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .where(F.col("row_count") > 1)
-        .select("dr_no")
-    )
-    rows = join_with_hint(crimes, ids, "dr_no", how="left_semi", hint="broadcast", broadcast_max_rows=broadcast_max_rows)
+    rows = crimes.join(repeated_ids(crimes), "dr_no", "left_semi")
     versions = rows.groupBy(*CRIME_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     rptd = F.to_date(parse_report_date("date_rptd"))
     return versions.groupBy("dr_no").agg(
@@ -123,15 +125,23 @@ def repeated_incident_ids(
 def latest_reports(crimes: DataFrame) -> DataFrame:
     """One row per report number: the row with the latest report date, values unchanged.
 
-    ``max_by`` is a partial aggregate, so a hot report number is reduced map-side.
+    Most report numbers are on one row and pass through untouched (an anti-join with the
+    repeated numbers); only rows of repeated numbers are shuffled, to a ``max_by``
+    aggregate that is computed partially, so a hot report number is reduced map-side.
+    When adaptive execution finds the repeated numbers small enough to broadcast, full
+    rows of single reports are never shuffled at all.
     """
+    ids = repeated_ids(crimes)
+    singles = crimes.join(ids, "dr_no", "left_anti")
+    repeats = crimes.join(ids, "dr_no", "left_semi")
     rptd = parse_report_date("date_rptd")
     row = F.struct(*[F.col(c) for c in CRIME_COLUMNS])
-    return (
-        crimes.groupBy("dr_no")
+    merged = (
+        repeats.groupBy("dr_no")
         .agg(F.max_by(row, F.struct(rptd.isNotNull(), rptd)).alias("r"))
         .select(*[F.col(f"r.{c}").alias(c) for c in CRIME_COLUMNS])
     )
+    return singles.select(*CRIME_COLUMNS).unionByName(merged)
 
 
 def latest_report_per_incident(
