@@ -15,25 +15,29 @@ Late rows need no special handling: counts are keyed by the month of occurrence
 watermark, so a row reported years later still updates its own month.
 
 Aggregated reports publish their current result after each micro-batch with
-``foreachBatch``: the stateful aggregate runs in complete mode, and the batch function
-ranks or summarises those few rows and overwrites the published table. Rewriting the
-whole result keeps a replayed batch idempotent.
+``foreachBatch``. Monthly and part-of-day counts have a handful of keys: their stateful
+aggregate runs in complete mode and the batch function ranks those few rows and overwrites
+the published table. The nearest-division summary has one state entry per report number,
+so it emits only changes per batch (see ``run_nearest_division_stream``). Rewriting each
+published table whole keeps a replayed batch idempotent.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from patrolstat.functions.geo import haversine_miles
 from patrolstat.functions.parsing import STREET
+from patrolstat.functions.udfs import ship_by_value
 from patrolstat.operators.aggregates import top_k_within
 from patrolstat.operators.joins import bounded_count
 from patrolstat.operators.nearest import nearest_of_rows, usable_sites
 from patrolstat.plans import common
 from patrolstat.plans.calendar import top_months_order
-from patrolstat.plans.nearest import MAX_STATIONS, division_stats
+from patrolstat.plans.nearest import MAX_STATIONS
 from patrolstat.sources.crime import CRIME_COLUMNS, CRIME_SCHEMA
 
 TOP_MONTHS_SCHEMA = "year int, month int, crime_total bigint, ranking int"
@@ -130,6 +134,50 @@ def run_street_share_stream(
     return _published(spark, output_dir, STREET_SHARE_SCHEMA)
 
 
+NEAREST_STATE_SCHEMA = "distance double, division string"
+NEAREST_DELTA_SCHEMA = "division string, crimes bigint, distance_sum double"
+
+
+def nearest_deltas(key, batches, state):
+    """Per report number: keeps its nearest (distance, division) as state and emits the
+    change to the per-division totals when it first appears or a row comes nearer.
+
+    Ties go to the smaller division name, as everywhere else. A report number whose new
+    rows are no nearer emits nothing.
+    """
+    best = None
+    for pdf in batches:
+        if len(pdf):
+            top = pdf.sort_values(["distance", "division"], kind="mergesort").iloc[0]
+            cand = (float(top["distance"]), str(top["division"]))
+            if best is None or cand < best:
+                best = cand
+    if best is None:
+        return
+    rows = []
+    if state.exists:
+        old_distance, old_division = state.get
+        if best >= (old_distance, old_division):
+            return
+        rows.append((old_division, -1, -old_distance))
+    rows.append((best[1], 1, best[0]))
+    state.update(best)
+    yield pd.DataFrame(rows, columns=["division", "crimes", "distance_sum"])
+
+
+def _previous_totals(spark: SparkSession, versions_dir: str, batch_id: int) -> DataFrame:
+    """The per-division totals published by the latest batch before ``batch_id``."""
+    empty = spark.createDataFrame([], NEAREST_DELTA_SCHEMA)
+    try:
+        versions = spark.read.parquet(versions_dir).where(F.col("batch") < batch_id)
+    except AnalysisException:
+        return empty
+    last = versions.agg(F.max("batch")).collect()[0][0]
+    if last is None:
+        return empty
+    return versions.where(F.col("batch") == last).select("division", "crimes", "distance_sum")
+
+
 def run_nearest_division_stream(
     spark: SparkSession,
     source_dir: str,
@@ -141,9 +189,13 @@ def run_nearest_division_stream(
     """Keeps crimes per nearest division current; a report number seen again, in any
     file, is counted once at its smallest distance.
 
-    The state is one (distance, division) minimum per report number, kept by the
-    streaming aggregate. The station table is fixed and bounded; it is read once when the
-    job starts.
+    Each row is scored against the fixed, bounded station list in one projection. A
+    stateful step keyed by report number keeps each number's nearest station and emits
+    only changes (a new number, or a nearer row for a known one), so a micro-batch costs
+    work in proportion to its own rows, not to the history. Each batch then adds its
+    changes to the per-division totals of the previous batch, writes them as a new version
+    named by the batch id (a replayed batch rebuilds the same version), and publishes the
+    summary.
     """
     good = usable_sites(stations)
     if bounded_count(good, MAX_STATIONS) is None:
@@ -154,14 +206,37 @@ def run_nearest_division_stream(
         best = nearest_of_rows(rows, F.col("lat"), F.col("lon"), (), haversine_miles)
     else:
         best = F.lit(None).cast("struct<distance:double,site:string>")
-    per_id = points.select("dr_no", best.alias("best")).groupBy("dr_no").agg(F.min("best").alias("best"))
+    scored = points.select("dr_no", best.alias("best")).where(F.col("best").isNotNull()).select(
+        "dr_no", F.col("best.distance").alias("distance"), F.col("best.site").alias("division")
+    )
+    deltas = scored.groupBy("dr_no").applyInPandasWithState(
+        ship_by_value(nearest_deltas),
+        outputStructType=NEAREST_DELTA_SCHEMA,
+        stateStructType=NEAREST_STATE_SCHEMA,
+        outputMode="append",
+        timeoutConf="NoTimeout",
+    )
+    versions_dir = f"{checkpoint_dir.rstrip('/')}/division_totals"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        nearest = batch.where(F.col("best").isNotNull()).select(
-            "dr_no", F.col("best.site").alias("division"), F.col("best.distance").alias("distance")
+        change = batch.groupBy("division").agg(
+            F.sum("crimes").alias("crimes"), F.sum("distance_sum").alias("distance_sum")
         )
-        division_stats(nearest).coalesce(1).write.mode("overwrite").parquet(output_dir)
-
-    _run(per_id.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir)
+        totals = (
+            _previous_totals(spark, versions_dir, batch_id)
+            .unionByName(change)
+            .groupBy("division")
+            .agg(F.sum("crimes").alias("crimes"), F.sum("distance_sum").alias("distance_sum"))
+            .where(F.col("crimes") > 0)
+        )
+        version = f"{versions_dir}/batch={batch_id}"
+        totals.coalesce(1).write.mode("overwrite").parquet(version)
+        current = spark.read.parquet(version)
+        current.select(
+            "division",
+            F.col("crimes").alias("crime_count"),
+            F.round(F.col("distance_sum") / F.col("crimes"), 3).alias("average_distance"),
+        ).orderBy(F.col("crime_count").desc(), "division").coalesce(1).write.mode("overwrite").parquet(output_dir)
+
+    _run(deltas.writeStream.outputMode("append").foreachBatch(publish), checkpoint_dir)
     return _published(spark, output_dir, DIVISION_STATS_SCHEMA)
-
