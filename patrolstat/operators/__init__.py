@@ -1,7 +1,7 @@
 """Relational building blocks shared by the reports."""
 
 from patrolstat.operators.aggregates import count_with_share, rank_within, top_k_within
-from patrolstat.operators.joins import JOIN_HINTS, bounded_count, join_with_hint
+from patrolstat.operators.joins import JOIN_HINTS, bounded_count, bounded_rows, join_with_hint
 from patrolstat.operators.nearest import (
     nearest_site_by_key,
     site_pairs,
@@ -11,6 +11,7 @@ from patrolstat.operators.nearest import (
 __all__ = [
     "JOIN_HINTS",
     "bounded_count",
+    "bounded_rows",
     "count_with_share",
     "join_with_hint",
     "nearest_site_by_key",

@@ -23,6 +23,15 @@ def bounded_count(df: DataFrame, limit: int) -> int | None:
     return n if n <= limit else None
 
 
+def bounded_rows(df: DataFrame, limit: int, order: str | None = None) -> list | None:
+    """The rows of a small table (sorted by ``order``), or None if it has more than
+    ``limit`` rows. One job; at most limit+1 rows ever reach the driver."""
+    if order is not None:
+        df = df.orderBy(order)
+    rows = df.limit(limit + 1).collect()
+    return rows if len(rows) <= limit else None
+
+
 def join_with_hint(
     left: DataFrame,
     right: DataFrame,

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from patrolstat.functions.geo import haversine_miles
 from patrolstat.operators.aggregates import positions_within
-from patrolstat.operators.joins import bounded_count
+from patrolstat.operators.joins import bounded_rows
 
 DistanceFn = Callable[[Column, Column, Column, Column], Column]
 
@@ -155,9 +155,8 @@ def nearest_site_by_key(
     good = usable_sites(sites, site_name, site_lat, site_lon, site_extra)
     p_lat, p_lon = F.col("p_lat"), F.col("p_lon")
 
-    n_sites = bounded_count(good, inline_max)
-    if n_sites is not None:
-        rows = good.orderBy("site").collect()
+    rows = bounded_rows(good, inline_max, "site")
+    if rows is not None:
         if not rows:
             # No usable site: a typed NULL candidate, so the result is empty but typed.
             fields = [T.StructField("distance", T.DoubleType()), T.StructField("site", good.schema["site"].dataType)]
@@ -245,11 +244,11 @@ def site_pairs(
     )
     if usable_only:
         site_cols = site_cols.where(F.col("s_lat").isNotNull() & F.col("s_lon").isNotNull())
-    if bounded_count(site_cols, max_sites) is None:
+    rows = bounded_rows(site_cols, max_sites, "site")
+    if rows is None:
         raise ValueError(f"more than {max_sites} sites: pairing every point with every site is unbounded")
     # The bounded site list travels inside the plan as a literal array; each point row
     # expands into one row per site, with no join.
-    rows = site_cols.orderBy("site").collect()
     arr = F.array(
         *[
             F.struct(

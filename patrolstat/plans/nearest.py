@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from patrolstat.functions.geo import haversine_miles, haversine_python
 from patrolstat.functions.parsing import decimal_number, whole_number
 from patrolstat.functions.udfs import distance_udf
-from patrolstat.operators.joins import JOIN_HINTS, bounded_count, join_with_hint
+from patrolstat.operators.joins import JOIN_HINTS, bounded_rows, join_with_hint
 from patrolstat.operators.nearest import (
-    DEFAULT_INLINE_MAX,
     DistanceFn,
     nearest_of_rows,
     nearest_site_by_key,
@@ -250,13 +249,10 @@ def relocate_centres(
     are never collected and the plan does not grow across iterations.
     """
     spark = points.sparkSession
-    if bounded_count(usable_sites(centres), max_centres) is None:
+    rows = bounded_rows(usable_sites(centres), max_centres, "site")
+    if rows is None:
         raise ValueError(f"more than {max_centres} centres")
-    if iterations > 0 and bounded_count(usable_sites(centres), DEFAULT_INLINE_MAX) is None:
-        raise ValueError(f"more than {DEFAULT_INLINE_MAX} centres for one scoring projection")
-    current = {
-        r["site"]: (r["s_lat"], r["s_lon"]) for r in usable_sites(centres).collect()
-    }
+    current = {r["site"]: (r["s_lat"], r["s_lon"]) for r in rows}
     counts: dict[str, int] = {name: 0 for name in current}
     # Every iteration rescans the same points: keep their parsed coordinates (16 bytes a
     # row) in executor memory, spilling to disk. A lost executor's blocks are recomputed

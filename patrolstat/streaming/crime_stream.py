@@ -33,7 +33,7 @@ from patrolstat.functions.geo import haversine_miles
 from patrolstat.functions.parsing import STREET
 from patrolstat.functions.udfs import ship_by_value
 from patrolstat.operators.aggregates import top_k_within
-from patrolstat.operators.joins import bounded_count
+from patrolstat.operators.joins import bounded_rows
 from patrolstat.operators.nearest import nearest_of_rows, usable_sites
 from patrolstat.plans import common
 from patrolstat.plans.calendar import top_months_order
@@ -197,10 +197,9 @@ def run_nearest_division_stream(
     named by the batch id (a replayed batch rebuilds the same version), and publishes the
     summary.
     """
-    good = usable_sites(stations)
-    if bounded_count(good, MAX_STATIONS) is None:
+    rows = bounded_rows(usable_sites(stations), MAX_STATIONS, "site")
+    if rows is None:
         raise ValueError(f"more than {MAX_STATIONS} stations")
-    rows = good.orderBy("site").collect()
     points = common.located(crime_report_stream(spark, source_dir, max_files_per_trigger), ["dr_no"])
     if rows:
         best = nearest_of_rows(rows, F.col("lat"), F.col("lon"), (), haversine_miles)
