@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from patrolstat.functions.bands import DEFAULT_BANDS, Band, time_band_python
 from patrolstat.functions.parsing import STREET, whole_number
 from patrolstat.functions.udfs import label_udf
-from patrolstat.operators.aggregates import count_with_share
+from patrolstat.operators.aggregates import count_with_share, top_k_within
 from patrolstat.operators.joins import join_with_hint
 from patrolstat.plans import common
 from patrolstat.sources.sinks import write_single_csv
@@ -287,3 +287,51 @@ SELECT period, count(*)::BIGINT AS total_crimes,
 FROM (SELECT {common.PERIOD_SQL} AS period, premis_desc FROM ({common.CRIMES_TYPED_SQL}))
 WHERE period IS NOT NULL GROUP BY period
 """
+
+
+def weapon_share_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reporting area: crime rows, rows that record a weapon, their share, and the most
+    frequent weapon description (ties to the smaller description).
+
+    Both counts come from partial aggregates; the top weapon is ranked over the aggregated
+    (area, weapon) counts, never over raw rows.
+    """
+    crimes = common.crimes(spark, data_dir).select("area", "weapon_used_cd", "weapon_desc")
+    totals = crimes.groupBy("area").agg(
+        F.count(F.lit(1)).alias("crime_total"),
+        F.count_if(F.col("weapon_used_cd").isNotNull()).alias("with_weapon"),
+    )
+    weapons = (
+        crimes.where(F.col("weapon_desc").isNotNull())
+        .groupBy("area", "weapon_desc")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    top = top_k_within(weapons, ["area"], [F.col("n").desc(), F.col("weapon_desc")], 1, method="row_number")
+    return totals.join(top.select("area", F.col("weapon_desc").alias("top_weapon")), "area", "left").select(
+        "area",
+        "crime_total",
+        "with_weapon",
+        F.round(F.col("with_weapon") / F.col("crime_total") * 100.0, 3).alias("weapon_pct"),
+        "top_weapon",
+    )
+
+
+# Reference SQL (DuckDB) for the weapon shares.
+WEAPON_SHARE_BY_AREA_SQL = f"""
+WITH c AS (SELECT area, weapon_used_cd, weapon_desc FROM ({common.CRIMES_TYPED_SQL})),
+totals AS (
+  SELECT area, count(*)::BIGINT AS crime_total,
+         count(*) FILTER (WHERE weapon_used_cd IS NOT NULL)::BIGINT AS with_weapon
+  FROM c GROUP BY area
+), top AS (
+  SELECT area, weapon_desc AS top_weapon FROM (
+    SELECT area, weapon_desc,
+           row_number() OVER (PARTITION BY area ORDER BY count(*) DESC, weapon_desc) AS rn
+    FROM c WHERE weapon_desc IS NOT NULL GROUP BY area, weapon_desc
+  ) WHERE rn = 1
+)
+SELECT t.area, t.crime_total, t.with_weapon,
+       {common.ROUND_SQL.format(x="t.with_weapon / t.crime_total * 100.0", d=3)} AS weapon_pct,
+       top.top_weapon
+FROM totals t LEFT JOIN top USING (area)
+"""
