@@ -136,6 +136,9 @@ def run_street_share_stream(
 
 NEAREST_STATE_SCHEMA = "distance double, division string"
 NEAREST_DELTA_SCHEMA = "division string, crimes bigint, distance_sum double"
+# Per-division totals keep the distance sum as an exact decimal, so subtracting a distance
+# that was added earlier cancels exactly however long the stream runs.
+TOTALS_SCHEMA = "division string, crimes bigint, distance_sum decimal(38,18)"
 
 
 def nearest_deltas(key, batches, state):
@@ -167,7 +170,7 @@ def nearest_deltas(key, batches, state):
 
 def _previous_totals(spark: SparkSession, versions_dir: str, batch_id: int) -> DataFrame:
     """The per-division totals published by the latest batch before ``batch_id``."""
-    empty = spark.createDataFrame([], NEAREST_DELTA_SCHEMA)
+    empty = spark.createDataFrame([], TOTALS_SCHEMA)
     try:
         versions = spark.read.parquet(versions_dir).where(F.col("batch") < batch_id)
     except AnalysisException:
@@ -219,7 +222,8 @@ def run_nearest_division_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         change = batch.groupBy("division").agg(
-            F.sum("crimes").alias("crimes"), F.sum("distance_sum").alias("distance_sum")
+            F.sum("crimes").alias("crimes"),
+            F.sum(F.col("distance_sum").cast("decimal(38,18)")).alias("distance_sum"),
         )
         totals = (
             _previous_totals(spark, versions_dir, batch_id)
@@ -234,7 +238,7 @@ def run_nearest_division_stream(
         current.select(
             "division",
             F.col("crimes").alias("crime_count"),
-            F.round(F.col("distance_sum") / F.col("crimes"), 3).alias("average_distance"),
+            F.round(F.col("distance_sum") / F.col("crimes"), 3).cast("double").alias("average_distance"),
         ).orderBy(F.col("crime_count").desc(), "division").coalesce(1).write.mode("overwrite").parquet(output_dir)
 
     _run(deltas.writeStream.outputMode("append").foreachBatch(publish), checkpoint_dir)
