@@ -163,3 +163,12 @@ def test_every_nearest_path_agrees(spark, odd, monkeypatch):
     rounded = lambda s: {(k, site, round(d, 9)) for k, site, d in s}
     assert rounded(main) == rounded(chunked) == rounded(arrayed)
     assert len(main) > 0
+
+
+def test_division_counts_add_up_to_located_report_numbers(spark, odd, con, tmp_path):
+    stats = nearest.nearest_division_stats(spark, odd, output_dir=str(tmp_path / "stats")).collect()
+    located = con.execute(
+        f"SELECT count(DISTINCT dr_no) FROM ({common.CRIMES_TYPED_SQL}) "
+        "WHERE lat_num IS NOT NULL AND lon_num IS NOT NULL"
+    ).fetchone()[0]
+    assert sum(r.crime_count for r in stats) == located
