@@ -9,10 +9,10 @@ usable sites are counted against a bound and turned into one expression:
   above that, ``array_min`` over ``transform`` of one literal array, an expression of
   constant size. Either way it is a plain projection with no join and no shuffle of the
   points;
-* above that, the sites are split into chunks of at most ``chunk_size``; each chunk is
-  broadcast as a single array row and scanned with ``transform``/``array_min``, and the
-  per-chunk winners are combined. The broadcast size is bounded by the chunk size, not
-  by the site table.
+* above that, the sites are split into chunks of at most ``chunk_size`` (an exact bound,
+  from numbering inside range partitions); each chunk is broadcast as a single array row
+  and scanned with ``transform``/``array_min``, and the per-chunk winners are combined.
+  The broadcast size is bounded by the chunk size, not by the site table.
 
 Ties on distance go to the smaller site name, because structs compare field by field.
 Points or sites with a NULL coordinate never take part.
@@ -26,13 +26,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patrolstat.functions.geo import haversine_miles
 from patrolstat.operators.aggregates import positions_within
 from patrolstat.operators.joins import bounded_rows
+from patrolstat.sources.workspace import ensure_checkpoint_dir
 
 DistanceFn = Callable[[Column, Column, Column, Column], Column]
 
@@ -201,20 +202,32 @@ def _nearest_chunked(
     pts: DataFrame, good: DataFrame, keys: list[str], site_extra: Sequence[str],
     distance: DistanceFn, chunk_size: int,
 ) -> DataFrame:
-    """Per point row, the nearest site over site chunks of bounded size."""
-    n = good.count()
-    n_chunks = max(1, -(-2 * n // chunk_size))
-    chunked = good.withColumn("chunk", F.pmod(F.xxhash64("site", "s_lat", "s_lon"), F.lit(n_chunks)))
-    parts = []
-    for c in range(n_chunks):
-        arr = chunked.where(F.col("chunk") == c).agg(
-            F.collect_list(F.struct("s_lat", "s_lon", "site", *site_extra)).alias("sites")
-        )
+    """Per point row, the nearest site over site chunks of at most ``chunk_size`` sites.
+
+    Sites are range-partitioned by name and numbered inside each range partition, so each
+    chunk (partition, number // chunk_size) holds at most ``chunk_size`` sites and no task
+    numbers more than one range partition. Each chunk is broadcast as a single array row
+    and scanned with ``transform``/``array_min``; the per-chunk winners meet in the caller's
+    per-key ``min``.
+    """
+    spark = pts.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = good.repartitionByRange(parts, "site").withColumn("_pid", F.spark_partition_id())
+    numbered = ranged.withColumn(
+        "_n", F.row_number().over(Window.partitionBy("_pid").orderBy("site", "s_lat", "s_lon")) - 1
+    ).withColumn("_chunk", F.struct("_pid", F.floor(F.col("_n") / chunk_size).alias("_part")))
+    numbered = numbered.checkpoint(eager=True)
+    chunk_ids = [r["_chunk"] for r in numbered.select("_chunk").distinct().collect()]
+    out = None
+    for chunk in chunk_ids:
+        arr = numbered.where(
+            (F.col("_chunk._pid") == chunk["_pid"]) & (F.col("_chunk._part") == chunk["_part"])
+        ).agg(F.collect_list(F.struct("s_lat", "s_lon", "site", *site_extra)).alias("sites"))
         best = nearest_in_array(F.col("sites"), F.col("p_lat"), F.col("p_lon"), site_extra, distance)
-        parts.append(pts.join(F.broadcast(arr), how="cross").select(*keys, best.alias("best")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        # A one-row broadcast: every point row meets the single array row of the chunk.
+        part = pts.join(F.broadcast(arr), how="cross").select(*keys, best.alias("best"))
+        out = part if out is None else out.unionByName(part)
     return out
 
 
