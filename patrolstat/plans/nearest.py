@@ -34,35 +34,13 @@ from patrolstat.sources.workspace import work_dir
 MAX_STATIONS = 10_000
 
 # Reference SQL (DuckDB) for the nearest station of each report number.
-JOIN_NEAREST_SQL = """
-WITH crimes AS (
-  SELECT dr_no, lat, lon FROM crime_hist UNION ALL BY NAME SELECT dr_no, lat, lon FROM crime_recent
-), pts AS (
-  SELECT dr_no,
-         CASE WHEN regexp_matches(lat, '^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*$') THEN TRY_CAST(trim(lat) AS DOUBLE) END AS lat,
-         CASE WHEN regexp_matches(lon, '^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*$') THEN TRY_CAST(trim(lon) AS DOUBLE) END AS lon
-  FROM crimes
-), st AS (
-  SELECT division, TRY_CAST(x AS DOUBLE) AS s_lon, TRY_CAST(y AS DOUBLE) AS s_lat FROM police_stations
-  WHERE TRY_CAST(x AS DOUBLE) IS NOT NULL AND TRY_CAST(y AS DOUBLE) IS NOT NULL
-), pairs AS (
-  SELECT p.dr_no, s.division,
-         2 * 3958.8 * asin(sqrt(least(1.0,
-            pow(sin(radians(s.s_lat - p.lat) / 2), 2)
-            + cos(radians(p.lat)) * cos(radians(s.s_lat)) * pow(sin(radians(s.s_lon - p.lon) / 2), 2)))) AS d
-  FROM pts p CROSS JOIN st s
-  WHERE p.lat IS NOT NULL AND p.lon IS NOT NULL
-)
-SELECT dr_no AS incident_id, arg_min(division, (d, division)) AS division, min(d) AS distance_miles
-FROM pairs GROUP BY dr_no
-"""
+JOIN_NEAREST_SQL = f"SELECT dr_no AS incident_id, division, d AS distance_miles FROM ({common.NEAREST_SQL})"
 
 # Reference SQL (DuckDB) for the per-division summary of nearest stations.
 NEAREST_DIVISION_STATS_SQL = f"""
-WITH nearest AS ({JOIN_NEAREST_SQL})
 SELECT division, count(*)::BIGINT AS crime_count,
-       CAST(round(CAST(CAST(avg(distance_miles) AS VARCHAR) AS DECIMAL(38, 20)), 3) AS DOUBLE) AS average_distance
-FROM nearest GROUP BY division
+       {common.ROUND_SQL.format(x="avg(distance_miles)", d=3)} AS average_distance
+FROM ({JOIN_NEAREST_SQL}) GROUP BY division
 ORDER BY crime_count DESC, division
 """
 
