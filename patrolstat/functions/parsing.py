@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters a whole or decimal numeral may contain. Text made only of these that also
-# casts is a numeral: the check rejects exponents ('1e3'), 'NaN', 'Infinity', type
-# suffixes and hex forms that a plain cast would accept, without running a regex.
-WHOLE_CHARS = "0123456789+- \t\n\r"
-DECIMAL_CHARS = WHOLE_CHARS + "."
+# Characters a decimal numeral may contain. Text made only of these that also casts is a
+# numeral: the check rejects exponents ('1e3'), 'NaN', 'Infinity', type suffixes and hex
+# forms that a plain cast to double would accept, without running a regex.
+DECIMAL_CHARS = "0123456789+-. \t\n\r"
 # Report dates come as 'MM/DD/YYYY hh:mm:ss AM|PM' or ISO 'YYYY-MM-DD', the latter
 # optionally followed by 'T' or a space and a time of day.
 US_DATE_TIME = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M$"
@@ -36,10 +35,11 @@ def _only(c: Column, chars: str) -> Column:
 def whole_number(c: Column | str, type_name: str = "int") -> Column:
     """Text to an integer; only a whole decimal numeral parses ('0005' is 5, '12:30' is NULL).
 
-    Surrounding spaces are allowed; out-of-range values are NULL.
+    ``try_cast`` to an integer type already accepts exactly that (surrounding spaces, an
+    optional sign, digits) and gives NULL for fractions, exponents, other text and values
+    out of range, so no extra check is needed.
     """
-    c = _col(c)
-    return F.when(_only(c, WHOLE_CHARS), c.try_cast(type_name))
+    return _col(c).try_cast(type_name)
 
 
 def decimal_number(c: Column | str) -> Column:
