@@ -29,6 +29,7 @@ from patrolstat.operators.nearest import (
 )
 from patrolstat.plans import common
 from patrolstat.sources.sinks import write_single_csv
+from patrolstat.sources.tables import table_path
 from patrolstat.sources.workspace import work_dir
 
 MAX_STATIONS = 10_000
@@ -321,3 +322,56 @@ def join_cross_hinted(spark: SparkSession, data_dir: str, hint: str = "shuffle_r
     """The crime-station pairs requested under a nested-loop hint; the rows are the same as
     for every other hint, as the pairs come from the counted station list, not a join."""
     return join_cross_broadcast(spark, data_dir, hint)
+
+
+def block_points(docs: DataFrame) -> DataFrame:
+    """One point per census block: the mean of its outer ring's vertices (the closing
+    vertex, which repeats the first, counted once), with (objectid, pop20, lat, lon).
+
+    A vertex mean is not the area centroid, but for the small, compact polygons of census
+    blocks it lies well inside the block, which is what a nearest-station assignment needs.
+    """
+    blocks = docs.select(F.explode("features").alias("f")).select(
+        F.col("f.properties.objectid").alias("objectid"),
+        F.col("f.properties.pop20").alias("pop20"),
+        F.col("f.geometry.coordinates").getItem(0).alias("ring"),
+    )
+    n = F.size("ring")
+    closed = (n > 1) & (F.col("ring").getItem(0) == F.element_at("ring", -1))
+    pts = F.when(closed, F.slice("ring", 1, n - 1)).otherwise(F.col("ring"))
+    mean = lambda i: F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + p.getItem(i)) / F.size(pts)
+    return blocks.select("objectid", "pop20", mean(1).alias("lat"), mean(0).alias("lon")).where(
+        F.size(pts) > 0
+    )
+
+
+def crime_rate_per_division(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per police division: census blocks and residents nearest to its station, report
+    numbers nearest to it, and crimes per 1000 residents (NULL without residents).
+
+    Blocks and crimes are assigned to stations by the same nearest-site scoring; both sides
+    are aggregated per division before they are joined, so the join sees a few rows.
+    """
+    stations = common.stations(spark, data_dir)
+    docs = spark.read.parquet(table_path(data_dir, "census_blocks"))
+    blocks = nearest_site_by_key(block_points(docs), stations, ["objectid", "pop20"])
+    residents = blocks.groupBy("division").agg(
+        F.count(F.lit(1)).alias("blocks"), F.sum("pop20").alias("population")
+    )
+    crimes = (
+        nearest_per_incident(common.crimes(spark, data_dir), stations)
+        .groupBy("division")
+        .agg(F.count(F.lit(1)).alias("crime_count"))
+    )
+    both = residents.join(crimes, "division", "full_outer")
+    population = F.coalesce("population", F.lit(0).cast("long"))
+    crime_count = F.coalesce("crime_count", F.lit(0).cast("long"))
+    return both.select(
+        "division",
+        F.coalesce("blocks", F.lit(0).cast("long")).alias("blocks"),
+        population.alias("population"),
+        crime_count.alias("crime_count"),
+        F.when(population > 0, F.round(crime_count / population * 1000.0, 3)).alias(
+            "crimes_per_1000_residents"
+        ),
+    ).orderBy("division")

@@ -172,3 +172,36 @@ def test_division_counts_add_up_to_located_report_numbers(spark, odd, con, tmp_p
         "WHERE lat_num IS NOT NULL AND lon_num IS NOT NULL"
     ).fetchone()[0]
     assert sum(r.crime_count for r in stats) == located
+
+
+def test_crime_rate_per_division_matches_numpy(spark, odd, con):
+    blocks = con.execute(
+        "SELECT f.properties.objectid, f.properties.pop20, f.geometry.coordinates[1] "
+        "FROM (SELECT unnest(features) AS f FROM census_blocks)"
+    ).fetchall()
+    st = con.execute(
+        f"SELECT division, station_lat, station_lon FROM ({common.STATIONS_TYPED_SQL}) "
+        "WHERE station_lat IS NOT NULL AND station_lon IS NOT NULL ORDER BY division"
+    ).fetchall()
+    names = [s[0] for s in st]
+    s_lat = np.array([s[1] for s in st])
+    s_lon = np.array([s[2] for s in st])
+    residents = {}
+    for _, pop, ring in blocks:
+        pts = ring[:-1] if len(ring) > 1 and ring[0] == ring[-1] else ring
+        if not pts:
+            continue
+        lon = sum(p[0] for p in pts) / len(pts)
+        lat = sum(p[1] for p in pts) / len(pts)
+        d = _haversine_np(lat, lon, s_lat, s_lon)
+        k = min(range(len(names)), key=lambda i: (d[i], names[i]))
+        b, p = residents.get(names[k], (0, 0))
+        residents[names[k]] = (b + 1, p + (pop or 0))
+    crimes = dict(con.execute(f"SELECT division, count(*) FROM ({common.NEAREST_SQL}) GROUP BY division").fetchall())
+    got = {r.division: r for r in nearest.crime_rate_per_division(spark, odd).collect()}
+    assert set(got) == set(residents) | set(crimes)
+    for division, r in got.items():
+        assert (r.blocks, r.population) == residents.get(division, (0, 0))
+        assert r.crime_count == crimes.get(division, 0)
+        if r.population:
+            assert math.isclose(r.crimes_per_1000_residents, round(r.crime_count / r.population * 1000, 3), abs_tol=1e-9)
