@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters a decimal numeral may contain. Text made only of these that also casts is a
-# numeral: the check rejects exponents ('1e3'), 'NaN', 'Infinity', type suffixes and hex
-# forms that a plain cast to double would accept, without running a regex.
-DECIMAL_CHARS = "0123456789+-. \t\n\r"
+# A cast to double also accepts 'NaN', 'Infinity', exponents ('1e3'), type suffixes
+# ('1d') and hex forms; all of them contain a letter. Text without letters (upper case
+# equals lower case) that casts is a plain decimal numeral. This check is cheaper per row
+# than a regex or a character translation.
 # Report dates come as 'MM/DD/YYYY hh:mm:ss AM|PM' or ISO 'YYYY-MM-DD', the latter
 # optionally followed by 'T' or a space and a time of day.
 US_DATE_TIME = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M$"
@@ -28,8 +28,8 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _only(c: Column, chars: str) -> Column:
-    return F.translate(c, chars, "") == F.lit("")
+def _has_no_letters(c: Column) -> Column:
+    return F.upper(c) == F.lower(c)
 
 
 def whole_number(c: Column | str, type_name: str = "int") -> Column:
@@ -45,7 +45,7 @@ def whole_number(c: Column | str, type_name: str = "int") -> Column:
 def decimal_number(c: Column | str) -> Column:
     """Text to a double; only a plain decimal numeral parses ('0' and '0.0' are 0.0)."""
     c = _col(c)
-    return F.when(_only(c, DECIMAL_CHARS), c.try_cast("double"))
+    return F.when(_has_no_letters(c), c.try_cast("double"))
 
 
 def clean_digits(c: Column | str) -> Column:
