@@ -150,22 +150,21 @@ def nearest_deltas(key, batches, state):
     """
     best = None
     for pdf in batches:
-        if len(pdf):
-            top = pdf.sort_values(["distance", "division"], kind="mergesort").iloc[0]
-            cand = (float(top["distance"]), str(top["division"]))
+        # A report number has one or a few rows per batch: a plain loop is cheapest.
+        for cand in zip(pdf["distance"].tolist(), pdf["division"].tolist()):
             if best is None or cand < best:
                 best = cand
     if best is None:
         return
-    rows = []
     if state.exists:
         old_distance, old_division = state.get
         if best >= (old_distance, old_division):
             return
-        rows.append((old_division, -1, -old_distance))
-    rows.append((best[1], 1, best[0]))
+        out = {"division": [old_division, best[1]], "crimes": [-1, 1], "distance_sum": [-old_distance, best[0]]}
+    else:
+        out = {"division": [best[1]], "crimes": [1], "distance_sum": [best[0]]}
     state.update(best)
-    yield pd.DataFrame(rows, columns=["division", "crimes", "distance_sum"])
+    yield pd.DataFrame(out)
 
 
 def _previous_totals(spark: SparkSession, versions_dir: str, batch_id: int) -> DataFrame:
