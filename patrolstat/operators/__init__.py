@@ -1,6 +1,6 @@
 """Relational building blocks shared by the reports."""
 
-from patrolstat.operators.aggregates import count_with_share, rank_within, top_k_within
+from patrolstat.operators.aggregates import count_with_share, positions_within, rank_within, top_k_within
 from patrolstat.operators.joins import JOIN_HINTS, bounded_count, bounded_rows, join_with_hint
 from patrolstat.operators.nearest import (
     nearest_site_by_key,
@@ -14,6 +14,7 @@ __all__ = [
     "bounded_rows",
     "count_with_share",
     "join_with_hint",
+    "positions_within",
     "nearest_site_by_key",
     "rank_within",
     "ranked_site_pairs",
