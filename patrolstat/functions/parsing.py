@@ -8,6 +8,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,16 +63,20 @@ def parse_money(c: Column | str) -> Column:
     return decimal_number(F.regexp_replace(_col(c), "[^0-9.]", ""))
 
 
-def parse_report_date(c: Column | str) -> Column:
+def parse_report_date(c: Column | str, patterns: Sequence[str] = ()) -> Column:
     """Parses a report date to a timestamp of the wall-clock time written.
 
     Accepts the two layouts of the crime files; impossible days ('02/30/2016') and any
-    other text give NULL.
+    other text give NULL. ``patterns`` lists further datetime patterns (Spark's pattern
+    letters) to try, in order, for text neither layout matches.
     """
     c = _col(c)
-    return F.when(c.rlike(US_DATE_TIME), F.try_to_timestamp(c, F.lit(US_DATE_TIME_PATTERN))).when(
+    parsed = F.when(c.rlike(US_DATE_TIME), F.try_to_timestamp(c, F.lit(US_DATE_TIME_PATTERN))).when(
         c.rlike(ISO_DATE), c.try_cast("timestamp")
     )
+    if patterns:
+        parsed = F.coalesce(parsed, *[F.try_to_timestamp(c, F.lit(p)) for p in patterns])
+    return parsed
 
 
 def is_street(premise: Column | str, value: str = STREET) -> Column:

@@ -78,3 +78,12 @@ def test_haversine_known_values_and_laws(spark):
         assert math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-9)
         assert math.isclose(x, haversine_python(*p), rel_tol=1e-12, abs_tol=1e-9)
         assert x <= math.pi * 3958.8 + 1e-9
+
+
+def test_parse_report_date_with_extra_patterns(spark):
+    vals = ["2021/03/04", "04.03.2021 13:05", "2021-03-04", "junk"]
+    df = spark.createDataFrame([(v,) for v in vals], "v string")
+    got = [r[0] for r in df.select(parse_report_date("v", ["yyyy/MM/dd", "dd.MM.yyyy HH:mm"])).collect()]
+    assert got == [
+        datetime.datetime(2021, 3, 4), datetime.datetime(2021, 3, 4, 13, 5), datetime.datetime(2021, 3, 4), None,
+    ]
