@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from patrolstat.functions.geo import haversine_miles, haversine_python
-from patrolstat.functions.parsing import decimal_number, whole_number
+from patrolstat.functions.parsing import decimal_number, parse_report_date, whole_number
 from patrolstat.functions.udfs import distance_udf
 from patrolstat.operators.joins import JOIN_HINTS, bounded_rows, join_with_hint
 from patrolstat.operators.nearest import (
@@ -375,3 +375,48 @@ def crime_rate_per_division(spark: SparkSession, data_dir: str) -> DataFrame:
             "crimes_per_1000_residents"
         ),
     ).orderBy("division")
+
+
+def nearest_division_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per division and calendar month: report numbers nearest to that division's station,
+    each counted once, in the month of its earliest parsed occurrence date among its
+    located rows (report numbers without one are left out). For workload trends per station.
+
+    The nearest station and the earliest date of a report number come from one partial
+    aggregate per report number, so the rows are shuffled once.
+    """
+    rows = bounded_rows(usable_sites(common.stations(spark, data_dir)), MAX_STATIONS, "site")
+    if rows is None:
+        raise ValueError(f"more than {MAX_STATIONS} stations")
+    points = common.located(common.crimes(spark, data_dir), ["dr_no", "date_occ"]).withColumn(
+        "occ_ts", parse_report_date("date_occ")
+    )
+    if rows:
+        best = nearest_of_rows(rows, F.col("lat"), F.col("lon"), (), haversine_miles)
+    else:
+        best = F.lit(None).cast("struct<distance:double,site:string>")
+    per_id = (
+        points.select("dr_no", best.alias("best"), "occ_ts")
+        .groupBy("dr_no")
+        .agg(F.min("best").alias("best"), F.min("occ_ts").alias("occ_ts"))
+        .where(F.col("best").isNotNull() & F.col("occ_ts").isNotNull())
+    )
+    return per_id.groupBy(
+        F.col("best.site").alias("division"),
+        F.year("occ_ts").alias("year"),
+        F.month("occ_ts").alias("month"),
+    ).agg(F.count(F.lit(1)).alias("crime_count"))
+
+
+# Reference SQL (DuckDB) for the monthly nearest-division counts.
+NEAREST_DIVISION_MONTHLY_SQL = f"""
+WITH n AS ({common.NEAREST_SQL}),
+o AS (
+  SELECT dr_no, min(occ_ts) AS occ FROM ({common.CRIMES_TYPED_SQL})
+  WHERE lat_num IS NOT NULL AND lon_num IS NOT NULL GROUP BY dr_no
+)
+SELECT n.division, CAST(year(o.occ) AS INTEGER) AS year, CAST(month(o.occ) AS INTEGER) AS month,
+       count(*)::BIGINT AS crime_count
+FROM n JOIN o USING (dr_no) WHERE o.occ IS NOT NULL
+GROUP BY 1, 2, 3
+"""
