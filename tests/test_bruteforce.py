@@ -205,3 +205,16 @@ def test_crime_rate_per_division_matches_numpy(spark, odd, con):
         assert r.crime_count == crimes.get(division, 0)
         if r.population:
             assert math.isclose(r.crimes_per_1000_residents, round(r.crime_count / r.population * 1000, 3), abs_tol=1e-9)
+
+
+def test_report_delay_percentiles_are_near_exact_ranks(spark, odd, con):
+    delays = {}
+    for year, delay in con.execute(
+        f"SELECT CAST(year(rptd_ts) AS INTEGER), date_diff('day', CAST(occ_ts AS DATE), CAST(rptd_ts AS DATE)) "
+        f"FROM ({common.CRIMES_TYPED_SQL}) WHERE occ_ts IS NOT NULL AND rptd_ts IS NOT NULL"
+    ).fetchall():
+        delays.setdefault(year, []).append(delay)
+    for r in quality.report_delay_by_year(spark, odd).collect():
+        values = delays[r.report_year]
+        assert _ranks_ok(values, r.p50_delay_days, 0.5)
+        assert _ranks_ok(values, r.p90_delay_days, 0.9)
