@@ -2,6 +2,7 @@
 
 from patrolstat.streaming.crime_stream import (
     crime_report_stream,
+    csv_report_stream,
     run_convert_stream,
     run_nearest_division_stream,
     run_street_share_stream,
@@ -10,6 +11,7 @@ from patrolstat.streaming.crime_stream import (
 
 __all__ = [
     "crime_report_stream",
+    "csv_report_stream",
     "run_convert_stream",
     "run_nearest_division_stream",
     "run_street_share_stream",

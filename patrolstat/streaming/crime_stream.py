@@ -55,6 +55,40 @@ def crime_report_stream(
     return reader.parquet(source_dir).select(*CRIME_COLUMNS)
 
 
+def csv_report_stream(
+    spark: SparkSession,
+    layouts: dict[str, list[str]],
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """A stream of crime rows from raw CSV report files, one folder per column layout.
+
+    A CSV stream binds its declared schema by position, so files of different column
+    orders cannot share a folder. ``layouts`` maps each folder to the header order of the
+    files arriving there; every folder is read with its own declared text schema and the
+    streams are combined by column name, a column a layout lacks being NULL.
+    """
+    streams = []
+    for folder, columns in layouts.items():
+        reader = (
+            spark.readStream.schema(", ".join(f"`{c}` string" for c in columns))
+            .option("header", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        streams.append(reader.csv(folder))
+    combined = streams[0]
+    for other in streams[1:]:
+        combined = combined.unionByName(other, allowMissingColumns=True)
+    present = set(combined.columns)
+    return combined.select(
+        *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in CRIME_COLUMNS]
+    )
+
+
 def _published(spark: SparkSession, path: str, schema) -> DataFrame:
     """The published table, or an empty one of the right schema before the first batch."""
     try:
@@ -70,17 +104,23 @@ def _run(writer, checkpoint_dir: str) -> None:
 
 def run_convert_stream(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: str | None,
     output_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
+    csv_layouts: dict[str, list[str]] | None = None,
 ) -> DataFrame:
     """Appends every arriving report file's rows to one Parquet dataset, values unchanged.
 
-    The file sink commits each batch in its metadata log, so readers of ``output_dir``
-    only ever see whole batches, and a restart never writes a batch twice.
+    Arrivals are Parquet files in ``source_dir``, or raw CSV files in the folders of
+    ``csv_layouts`` (see ``csv_report_stream``). The file sink commits each batch in its
+    metadata log, so readers of ``output_dir`` only ever see whole batches, and a restart
+    never writes a batch twice.
     """
-    stream = crime_report_stream(spark, source_dir, max_files_per_trigger)
+    if csv_layouts:
+        stream = csv_report_stream(spark, csv_layouts, max_files_per_trigger)
+    else:
+        stream = crime_report_stream(spark, source_dir, max_files_per_trigger)
     _run(stream.writeStream.format("parquet").option("path", output_dir).outputMode("append"), checkpoint_dir)
     return _published(spark, output_dir, CRIME_SCHEMA)
 

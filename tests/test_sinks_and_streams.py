@@ -116,3 +116,25 @@ def test_geojson_documents_flatten_to_properties(spark, tmp_path):
     rows = sorted(geojson_properties(spark, str(tmp_path)).collect(), key=lambda r: r.objectid)
     assert [(r.objectid, r.zcta20, r.pop20) for r in rows] == [(1, "90001", 12), (2, None, None)]
     assert "geometry" not in rows[0].asDict()
+
+
+def test_csv_arrivals_in_two_layouts_convert_by_name(spark, tmp_path):
+    # Made-up report rows in the two file layouts, each arriving in its own folder.
+    hist = spark.createDataFrame(
+        crime_rows([dict(dr_no="1", location="10  A ST", lat="34.1", crm_cd_desc='X, "Y"'), dict(dr_no="2")], HIST_COLUMNS),
+        ", ".join(f"{c} string" for c in HIST_COLUMNS),
+    )
+    recent = spark.createDataFrame(
+        crime_rows([dict(dr_no="3", crm_cd_2="998", lat="0.0")], RECENT_COLUMNS),
+        ", ".join(f"{c} string" for c in RECENT_COLUMNS),
+    )
+    folders = {}
+    for name, df, cols in (("hist", hist, HIST_COLUMNS), ("recent", recent, RECENT_COLUMNS)):
+        folder = str(tmp_path / name)
+        df.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
+            "ignoreTrailingWhiteSpace", False
+        ).csv(folder)
+        folders[folder] = cols
+    out = run_convert_stream(spark, None, str(tmp_path / "out"), str(tmp_path / "cp"), csv_layouts=folders)
+    batch = hist.unionByName(recent, allowMissingColumns=True)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.select(*out.columns).collect()))
