@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from patrolstat.sources.tables import read_table
@@ -230,7 +231,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             found = [pa.array(sequence + row["sequence"].to_numpy()), pa.array(copy * length + row["offset"].to_numpy())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found], [*columns, "sequence_id", "offset"])
 
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = T.StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     return numbered.mapInArrow(place, schema)
 
 
