@@ -126,3 +126,8 @@ def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
         factor = np.uint64(pow(_MULTIPLIER, length, 1 << 64))
         power = power[:-length] * factor + power[length:]
         length *= 2
+
+
+def split_words(text: str | None) -> list[bytes]:
+    """The words that :data:`PLAIN` tells apart."""
+    return text.encode().split() if text else []
