@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -35,29 +36,44 @@ END_ID = 0
 ROUNDS = 120
 #: Parts of the program's solution that are rounded in turn; the one with the fewest sequences stays.
 ROUNDED_SHARES = (1.0, 0.9, 0.7, 0.4, 0.0)
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 400_000
+WORDS_AT_ONCE = 10_000
+TEXTS_AT_ONCE = 1000
 
 
 class WordTokenizer:
-    """Token ids of texts for tokenizers that never join characters across white space.
+    """Token ids of texts for tokenizers that join neither characters across white space nor
+    letters with punctuation.
 
-    Each distinct word is tokenized once and remembered; the memory is emptied when it holds
-    ``MAX_CACHED_WORDS`` words, which changes speed only.
+    Each distinct word is tokenized once and remembered. Words that were not used while
+    ``MAX_CACHED_WORDS`` others came in are forgotten, which changes speed only.
     """
 
     def __init__(self, definition: str) -> None:
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        self.tokenizer, self.known, self.earlier = Tokenizer.from_str(definition), {}, {}
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        texts = pc.replace_substring_regex(pc.fill_null(texts.cast(pa.large_string()), ""), r"([A-Za-z])([.,!?])", r"\1 \2")
+        words = pc.ascii_split_whitespace(texts)
         bounds = words.offsets.to_numpy()
         encoded = words.values.dictionary_encode()
         word_of, distinct = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
         if len(self.known) > MAX_CACHED_WORDS:
-            self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for w, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[w] = np.array(found.ids, np.uint32).tobytes()
+            self.known, self.earlier = {}, self.known
+        new = []
+        for w in distinct:
+            if w not in self.known:
+                if (ids := self.earlier.get(w)) is None:
+                    new.append(w)
+                else:
+                    self.known[w] = ids
+        for k in range(0, len(new), WORDS_AT_ONCE):
+            part = new[k : k + WORDS_AT_ONCE]
+            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, np.uint32)
+            ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part)), "right")
+            for w, a, b in zip(part, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+                self.known[w] = ids[a:b].tobytes()
         tokens = [self.known[w] for w in distinct]
         size = np.array([len(t) // 4 for t in tokens], np.int64)
         first = np.cumsum(size) - size
@@ -69,6 +85,12 @@ class WordTokenizer:
             yield ids[place + np.arange(len(place))]
 
 
+@cache
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One for all tasks of a worker, so that words are remembered between them."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, digest: bool = False) -> DataFrame:
     """Token ids of every document, an end mark behind them, cut only where longer than ``capacity``.
 
@@ -81,8 +103,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     names = ["doc_id", "piece", "start", "length", "ids_crc32" if digest else "ids"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = WordTokenizer(shared.value)
-        for batch in batches:
+        tokenize = _tokenizer(shared.value)
+        parts = (b.slice(k, TEXTS_AT_ONCE) for b in batches for k in range(0, len(b), TEXTS_AT_ONCE))
+        for batch in parts:
             owner, piece, length, content = [], [], [], []
             for i, ids in enumerate(tokenize(batch.column(1))):
                 ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
