@@ -7,6 +7,8 @@ are merged into spans before they are cut out. Everything is built-in functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ from patrolstat.sources.tables import read_table
 LINES = 3
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it occurs there."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _window_hashes(lines: Column) -> Column:
     """Hash of each window by its first line; null for windows of blank lines alone."""
     starts = F.when(F.size(lines) >= LINES, F.sequence(F.lit(1), F.size(lines) - (LINES - 1))).otherwise(F.array().cast("array<int>"))
@@ -51,20 +58,21 @@ def remove_repeated_lines(docs: DataFrame, counts: bool = False) -> DataFrame:
     doc_id, text = (own[docs.columns.index(c)] for c in ("doc_id", "text"))
     keyed = docs.toDF(*own).withColumn("key", F.xxhash64(doc_id, text))
     lines = F.split(text, "\n", -1)
-    windows = keyed.select(F.col(doc_id).alias("doc"), "key", F.posexplode(_window_hashes(lines)).alias("start", "window"))
+    windows = keyed.select(F.col(doc_id).alias("doc"), "key", F.posexplode(_once(lines, _window_hashes)).alias("start", "window"))
     place = F.struct("doc", "key", "start")
     windows = windows.where("window IS NOT NULL")
     first = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     later = windows.join(first.select("window", "first"), "window").where(place > F.col("first"))
     covered = later.groupBy("key").agg(F.sort_array(F.collect_set("start")).alias("covered"))
     found = keyed.join(covered, "key", "left")
-    kept = F.when(F.col("covered").isNull(), lines).otherwise(_without(lines, F.col("covered")))
+    kept = _once(lines, lambda all_lines: F.array_join(_without(all_lines, F.col("covered")), "\n"))
+    new_text = F.when(F.col("covered").isNull(), F.col(text)).otherwise(kept)
     if counts:
-        found = found.select(F.col(doc_id).alias("doc_id"), lines.alias("lines"), kept.alias("kept"), F.col(text).isNull().alias("none"))
-        n_lines = F.when(F.col("none"), 0).otherwise(F.size("lines")).cast("long")
-        n_kept = F.when(F.col("none"), 0).otherwise(F.size("kept")).cast("long")
-        return found.select("doc_id", F.array_join("kept", "\n").alias("text"), n_lines.alias("n_lines"), (n_lines - n_kept).alias("n_removed"))
-    new_text = F.when(F.col("covered").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+        n_lines = F.length(text) - F.length(F.translate(text, "\n", "")) + 1
+        covers = F.transform("covered", lambda s, i: F.least(F.lit(LINES), F.coalesce(F.get("covered", i + 1) - s, F.lit(LINES))))
+        n_removed = F.aggregate(covers, F.lit(0), lambda a, b: a + b)
+        zero = lambda n: F.coalesce(n, F.lit(0)).cast("long")
+        return found.select(F.col(doc_id).alias("doc_id"), new_text.alias("text"), zero(n_lines).alias("n_lines"), zero(n_removed).alias("n_removed"))
     return found.withColumn(text, new_text).select(*own).toDF(*docs.columns)
 
 
