@@ -2,8 +2,8 @@
 
 Texts with equal shingle sets are one class and take part once. Min-hash bands bring together the
 classes that may be similar; a pair at the threshold meets in none of ``BANDS`` bands with a chance
-below one in ten million. Every class is first compared with the smallest one of each band group,
-which settles dense groups of copies in linear work. What is still apart then goes through a
+below one in ten million. Every class is first compared with the centre of each band group, the one
+with most company over all its bands, which settles dense groups of copies in linear work. What is still apart then goes through a
 signature tree per band group: its nodes hold the size range and the OR-combined token bitmaps of
 their members, and a dual traversal drops pairs of nodes that cannot overlap enough. All links are
 confirmed on whole shingle sets.
@@ -26,9 +26,7 @@ SHINGLE = 5
 #: Linked: ALIKE hundredths of the union are shared.
 ALIKE = 75
 BANDS, ROWS = 30, 3
-BITMAP_WORDS = 8
-#: One shingle in this many sets a bit, so that the bitmaps of longer texts still differ.
-BITMAP_SHARE = 4
+BITMAP_WORDS = 32
 LEAF = 32
 _FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 _BAND_FACTORS = mixed(np.arange(1000, 1000 + ROWS, dtype=np.uint64)) | np.uint64(1)
@@ -76,7 +74,7 @@ def _sets(docs: DataFrame) -> DataFrame:
                 for _, words in part:
                     own = shingles(words)
                     bits = np.zeros(BITMAP_WORDS * 64, bool)
-                    bits[(own[own % np.uint64(BITMAP_SHARE) == 0] >> np.uint64(8)) % np.uint64(len(bits))] = True
+                    bits[(own >> np.uint64(8)) % np.uint64(len(bits))] = True
                     sizes.append(len(own))
                     contents.append((own >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes())
                     bitmaps.append(np.packbits(bits).tobytes())
@@ -194,11 +192,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = usable.groupBy(identity).agg(F.min("doc_id").alias("doc"), F.min_by("bands", "doc_id").alias("bands"))
     banded = classes.select("doc", F.explode("bands").alias("band"))
-    groups = banded.groupBy("band").agg(F.min("doc").alias("smallest"), F.max("doc").alias("largest")).where("smallest < largest")
-    members = banded.join(groups.select("band", "smallest"), "band").checkpoint()
+    crowds = banded.groupBy("band").count().where("count > 1")
+    crowded = banded.join(crowds, "band").checkpoint()
+    company = crowded.groupBy("doc").agg(F.sum("count").alias("company"))
+    weighed = crowded.join(company, "doc").select("band", "doc", F.struct("company", "doc").alias("weight"))
+    members = weighed.join(weighed.groupBy("band").agg(F.max("weight").alias("top")), "band")
+    members = members.select("band", "doc", F.col("top.doc").alias("centre")).checkpoint()
     asked = members.select(F.col("doc").alias("doc_id")).distinct()
     sets = _sets(docs.select("doc_id", "text").join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"])).checkpoint()
-    pairs = members.where("smallest < doc").select(F.col("smallest").alias("a"), F.col("doc").alias("b")).distinct()
+    pairs = members.where("centre <> doc").select(F.least("centre", "doc").alias("a"), F.greatest("centre", "doc").alias("b")).distinct()
     links = _linked(pairs, sets).checkpoint()
     label = components(links)
 
