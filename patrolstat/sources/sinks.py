@@ -13,11 +13,14 @@ def write_single_csv(df: DataFrame, path: str) -> DataFrame:
     """Writes ``df`` as exactly one comma-separated part file with a header, replacing the
     folder, and returns the file read back with the same schema.
 
-    NULL is written as an empty field and comes back as NULL. Reading the one file back
-    preserves the written row order.
+    NULL is written as an empty field and empty text as ``""``, so both come back as they were,
+    as do outer spaces and quotes. Reading the one file back preserves the written row order.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
+    layout = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.coalesce(1).write.mode("overwrite").options(**layout).csv(path)
+    # Naming another NULL text than the empty one makes the reader tell an empty field from "".
+    back = df.sparkSession.read.schema(df.schema).options(**layout, multiLine=True, nullValue="\0")
+    return back.csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:

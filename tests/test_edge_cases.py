@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import Row
 
+from patrolstat.sources.sinks import write_single_csv
 from patrolstat.plans import calendar, income, nearest, time_of_day
 from tests.helpers import write_tables
 
@@ -165,3 +166,9 @@ def test_cross_pairs_count(spark, tiny):
 def test_no_usable_station_gives_empty(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path / "d"), HIST, RECENT, [(1, "X", "L", 1, None, None)], BLOCKS, INCOME)
     assert nearest.join_nearest(spark, folder).collect() == []
+
+
+def test_single_csv_keeps_text(spark, tmp_path):
+    rows = [(" a ", 1), ("", 2), (None, None), ('say "hi", then', 3), ("back\\", 4), ("two\nlines", 5)]
+    written = write_single_csv(spark.createDataFrame(rows, "label string, n int"), str(tmp_path / "out"))
+    assert sorted(map(repr, map(tuple, written.collect()))) == sorted(map(repr, rows))
