@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 from patrolstat.llm import passages
@@ -37,3 +38,21 @@ def test_odd_rows(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text or "") for r in rows} == brute_force(texts)
     assert [r.text for r in rows if r.doc_id == 3] == [None]
     assert passages.remove_repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_overlapping_copies_with_different_surroundings(spark):
+    """Copies that begin and end at different words, with single words changed, among few distinct words."""
+    draw = random.Random(5)
+    source = [f"w{draw.randrange(40)}" for _ in range(300)]
+    texts = {}
+    for i in range(150):
+        words = []
+        for _ in range(draw.randrange(4)):
+            start = draw.randrange(280)
+            words += source[start : start + draw.randrange(15, 60)] + [f"own{draw.randrange(3)}"] * draw.randrange(30)
+        if words and i % 3 == 0:
+            words[draw.randrange(len(words))] = "changed"
+        texts[i] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in passages.remove_repeated_passages(docs).collect()}
+    assert found == brute_force(texts)
