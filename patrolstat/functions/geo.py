@@ -15,6 +15,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def haversine_term(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str) -> Column:
+    """sin²(Δφ/2) + cos φ1·cos φ2·sin²(Δλ/2), which grows with the distance and is cheaper to compare."""
+    lat1, lon1, lat2, lon2 = map(_col, (lat1, lon1, lat2, lon2))
+    north = F.sin(F.radians(lat2 - lat1) / 2)
+    east = F.sin(F.radians(lon2 - lon1) / 2)
+    return north * north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * (east * east)
+
+
+def miles_of_term(term: Column | str, radius: float = EARTH_RADIUS_MILES) -> Column:
+    """The distance 2R·asin(√term).
+
+    Rounding can push the term just above 1 for near-antipodal points, where asin gives NaN;
+    ``nanvl`` maps that to the half circumference.
+    """
+    return F.lit(2.0 * radius) * F.nanvl(F.asin(F.sqrt(_col(term))), F.lit(math.pi / 2))
+
+
 def haversine_miles(
     lat1: Column | str,
     lon1: Column | str,
@@ -22,19 +39,8 @@ def haversine_miles(
     lon2: Column | str,
     radius: float = EARTH_RADIUS_MILES,
 ) -> Column:
-    """2R·asin(√(sin²(Δφ/2) + cos φ1·cos φ2·sin²(Δλ/2))); NULL when an input is NULL.
-
-    Rounding can push the haversine term just above 1 for near-antipodal points, where
-    asin gives NaN; ``nanvl`` maps that to the half circumference. The term is written
-    once, so the generated code stays small when many distances share one projection.
-    """
-    lat1, lon1, lat2, lon2 = map(_col, (lat1, lon1, lat2, lon2))
-    d_phi = F.radians(lat2 - lat1)
-    d_lambda = F.radians(lon2 - lon1)
-    a = F.pow(F.sin(d_phi / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(
-        F.sin(d_lambda / 2), 2
-    )
-    return F.lit(2.0 * radius) * F.nanvl(F.asin(F.sqrt(a)), F.lit(math.pi / 2))
+    """Distance between two points; NULL when an input is NULL."""
+    return miles_of_term(haversine_term(lat1, lon1, lat2, lon2), radius)
 
 
 def _on_unit_sphere(latitude: float, longitude: float) -> tuple[float, float, float]:

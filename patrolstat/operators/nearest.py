@@ -9,10 +9,11 @@ usable sites are counted against a bound and turned into one expression:
   above that, ``array_min`` over ``transform`` of one literal array, an expression of
   constant size. Either way it is a plain projection with no join and no shuffle of the
   points;
-* above that, the sites are split into chunks of at most ``chunk_size`` (an exact bound,
-  from numbering inside range partitions); each chunk is broadcast as a single array row
-  and scanned with ``transform``/``array_min``, and the per-chunk winners are combined.
-  The broadcast size is bounded by the chunk size, not by the site table.
+* above that, the sites are dealt into chunks of about ``chunk_size``, one array row each. The
+  points are read once and meet every chunk, which is scanned with ``transform``/``array_min``;
+  Spark broadcasts the chunks only while they are below its size threshold.
+
+Great-circle distances are compared by the term under the root; only winners get their miles.
 
 Ties on distance go to the smaller site name, because structs compare field by field.
 Points or sites with a NULL coordinate never take part.
@@ -26,20 +27,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patrolstat.functions.geo import haversine_miles
+from patrolstat.functions.geo import haversine_miles, haversine_term, miles_of_term
 from patrolstat.operators.aggregates import positions_within
 from patrolstat.operators.joins import bounded_rows
-from patrolstat.sources.workspace import ensure_checkpoint_dir
 
 DistanceFn = Callable[[Column, Column, Column, Column], Column]
 
 DEFAULT_INLINE_MAX = 1_000
 LEAST_MAX = 64
-DEFAULT_CHUNK_SIZE = 50_000
+DEFAULT_CHUNK_SIZE = 1_000
 DEFAULT_PAIR_SITES = 10_000
 
 
@@ -60,8 +60,8 @@ def _candidate(
     p_lat: Column, p_lon: Column, s_lat: Column, s_lon: Column, site: Column,
     extra: Sequence[tuple[str, Column]], distance: DistanceFn,
 ) -> Column:
-    d = distance(p_lat, p_lon, s_lat, s_lon)
-    cand = F.struct(d.alias("distance"), site.alias("site"), *[c.alias(n) for n, c in extra])
+    d = (haversine_term if distance is haversine_miles else distance)(p_lat, p_lon, s_lat, s_lon)
+    cand = F.struct(d.alias("score"), site.alias("site"), *[c.alias(n) for n, c in extra])
     if distance is haversine_miles:
         # Known coordinates always give a distance, so no guard is needed.
         return cand
@@ -87,7 +87,7 @@ def site_literal_array(rows: list[Row], extra: Sequence[str] = ()) -> Column:
 def nearest_in_array(
     sites: Column, p_lat: Column, p_lon: Column, extra: Sequence[str], distance: DistanceFn,
 ) -> Column:
-    """The (distance, site, *extra) struct of the nearest element of a site array.
+    """The (score, site, *extra) struct of the nearest element of a site array.
 
     ``transform`` scores every site and ``array_min`` keeps the smallest struct, so the
     expression has the same size however many sites there are.
@@ -134,12 +134,16 @@ def nearest_site_by_key(
     site_lat: str = "station_lat",
     site_lon: str = "station_lon",
     site_extra: Sequence[str] = (),
+    carried: Sequence[str] = (),
     distance: DistanceFn = haversine_miles,
     inline_max: int = DEFAULT_INLINE_MAX,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
     opaque_distance: bool = False,
 ) -> DataFrame:
-    """One row per key with at least one usable point: (key..., site, distance, *site_extra).
+    """One row per key with at least one usable point: (key..., site, distance, *site_extra,
+    *carried).
+
+    ``carried`` names columns of the points whose smallest value per key is kept.
 
     ``opaque_distance`` marks a distance built from a Python UDF, which cannot run inside
     ``transform``; each point row is then expanded against the bounded site list (a
@@ -151,7 +155,7 @@ def nearest_site_by_key(
     """
     keys = [key] if isinstance(key, str) else list(key)
     pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
-        *keys, F.col(lat).alias("p_lat"), F.col(lon).alias("p_lon")
+        *keys, *carried, F.col(lat).alias("p_lat"), F.col(lon).alias("p_lon")
     )
     good = usable_sites(sites, site_name, site_lat, site_lon, site_extra)
     p_lat, p_lon = F.col("p_lat"), F.col("p_lon")
@@ -160,28 +164,31 @@ def nearest_site_by_key(
     if rows is not None:
         if not rows:
             # No usable site: a typed NULL candidate, so the result is empty but typed.
-            fields = [T.StructField("distance", T.DoubleType()), T.StructField("site", good.schema["site"].dataType)]
+            fields = [T.StructField("score", T.DoubleType()), T.StructField("site", good.schema["site"].dataType)]
             fields += [T.StructField(n, good.schema[n].dataType) for n in site_extra]
-            per_row = pts.select(*keys, F.lit(None).cast(T.StructType(fields)).alias("best"))
+            per_row = pts.select(*keys, *carried, F.lit(None).cast(T.StructType(fields)).alias("best"))
         elif opaque_distance:
-            per_row = _nearest_by_expansion(pts, rows, keys, site_extra, distance)
+            per_row = _nearest_by_expansion(pts, rows, [*keys, *carried], site_extra, distance)
         else:
             best = nearest_of_rows(rows, p_lat, p_lon, site_extra, distance)
-            per_row = pts.select(*keys, best.alias("best"))
+            per_row = pts.select(*keys, *carried, best.alias("best"))
     elif opaque_distance:
         raise ValueError(f"a Python distance function is limited to {inline_max} sites")
     else:
-        per_row = _nearest_chunked(pts, good, keys, site_extra, distance, chunk_size)
+        per_row = _nearest_chunked(pts, good, keys, carried, site_extra, distance, chunk_size)
 
     # min skips NULL candidates; testing for NULL only after the aggregate keeps the
     # optimizer from pushing the scoring expression into a filter below the projection,
     # which would evaluate it twice per row.
-    winners = per_row.groupBy(*keys).agg(F.min("best").alias("best")).where(F.col("best").isNotNull())
+    least = [F.min(c).alias(c) for c in ("best", *carried)]
+    winners = per_row.groupBy(*keys).agg(*least).where(F.col("best").isNotNull())
+    score = F.col("best.score")
     return winners.select(
         *keys,
         F.col("best.site").alias(site_name),
-        F.col("best.distance").alias("distance"),
+        (miles_of_term(score) if distance is haversine_miles else score).alias("distance"),
         *[F.col(f"best.{n}").alias(n) for n in site_extra],
+        *carried,
     )
 
 
@@ -199,36 +206,20 @@ def _nearest_by_expansion(
 
 
 def _nearest_chunked(
-    pts: DataFrame, good: DataFrame, keys: list[str], site_extra: Sequence[str],
+    pts: DataFrame, good: DataFrame, keys: list[str], carried: Sequence[str], site_extra: Sequence[str],
     distance: DistanceFn, chunk_size: int,
 ) -> DataFrame:
-    """Per point row, the nearest site over site chunks of at most ``chunk_size`` sites.
+    """Per point row and chunk of about ``chunk_size`` sites, the chunk's nearest site.
 
-    Sites are range-partitioned by name and numbered inside each range partition, so each
-    chunk (partition, number // chunk_size) holds at most ``chunk_size`` sites and no task
-    numbers more than one range partition. Each chunk is broadcast as a single array row
-    and scanned with ``transform``/``array_min``; the per-chunk winners meet in the caller's
-    per-key ``min``.
+    The sites are dealt by hash into rows that hold an array each. The points are read once and
+    meet every such row; the winners meet in the caller's per-key ``min``.
     """
-    spark = pts.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = good.repartitionByRange(parts, "site").withColumn("_pid", F.spark_partition_id())
-    numbered = ranged.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("_pid").orderBy("site", "s_lat", "s_lon")) - 1
-    ).withColumn("_chunk", F.struct("_pid", F.floor(F.col("_n") / chunk_size).alias("_part")))
-    numbered = numbered.checkpoint(eager=True)
-    chunk_ids = [r["_chunk"] for r in numbered.select("_chunk").distinct().collect()]
-    out = None
-    for chunk in chunk_ids:
-        arr = numbered.where(
-            (F.col("_chunk._pid") == chunk["_pid"]) & (F.col("_chunk._part") == chunk["_part"])
-        ).agg(F.collect_list(F.struct("s_lat", "s_lon", "site", *site_extra)).alias("sites"))
-        best = nearest_in_array(F.col("sites"), F.col("p_lat"), F.col("p_lon"), site_extra, distance)
-        # A one-row broadcast: every point row meets the single array row of the chunk.
-        part = pts.join(F.broadcast(arr), how="cross").select(*keys, best.alias("best"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    distinct = good.distinct()
+    chunks = -(-distinct.count() // chunk_size)
+    dealt = distinct.groupBy(F.pmod(F.xxhash64("site", "s_lat", "s_lon"), F.lit(chunks)).alias("chunk"))
+    arrays = dealt.agg(F.collect_list(F.struct("s_lat", "s_lon", "site", *site_extra)).alias("sites")).select("sites")
+    best = nearest_in_array(F.col("sites"), F.col("p_lat"), F.col("p_lon"), site_extra, distance)
+    return pts.crossJoin(arrays).select(*keys, *carried, best.alias("best"))
 
 
 def site_pairs(

@@ -385,26 +385,12 @@ def nearest_division_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     The nearest station and the earliest date of a report number come from one partial
     aggregate per report number, so the rows are shuffled once.
     """
-    rows = bounded_rows(usable_sites(common.stations(spark, data_dir)), MAX_STATIONS, "site")
-    if rows is None:
-        raise ValueError(f"more than {MAX_STATIONS} stations")
     points = common.located(common.crimes(spark, data_dir), ["dr_no", "date_occ"]).withColumn(
         "occ_ts", parse_report_date("date_occ")
     )
-    if rows:
-        best = nearest_of_rows(rows, F.col("lat"), F.col("lon"), (), haversine_miles)
-    else:
-        best = F.lit(None).cast("struct<distance:double,site:string>")
-    per_id = (
-        points.select("dr_no", best.alias("best"), "occ_ts")
-        .groupBy("dr_no")
-        .agg(F.min("best").alias("best"), F.min("occ_ts").alias("occ_ts"))
-        .where(F.col("best").isNotNull() & F.col("occ_ts").isNotNull())
-    )
-    return per_id.groupBy(
-        F.col("best.site").alias("division"),
-        F.year("occ_ts").alias("year"),
-        F.month("occ_ts").alias("month"),
+    per_id = nearest_site_by_key(points, common.stations(spark, data_dir), "dr_no", carried=["occ_ts"])
+    return per_id.where(F.col("occ_ts").isNotNull()).groupBy(
+        "division", F.year("occ_ts").alias("year"), F.month("occ_ts").alias("month")
     ).agg(F.count(F.lit(1)).alias("crime_count"))
 
 

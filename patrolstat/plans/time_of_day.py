@@ -88,18 +88,17 @@ def street_share_by_period(
 def street_share_with_labeller(
     crimes: DataFrame, labeller: Callable[[int | None], str | None], street: str = STREET
 ) -> DataFrame:
-    """Street share with the part-of-day label computed by a caller's Python function."""
-    label = label_udf(labeller)
-    typed = crimes.select(whole_number("time_occ").alias("time_int"), "premis_desc")
-    labelled = typed.withColumn("period", label("time_int")).where(F.col("period").isNotNull())
-    shares = count_with_share(
-        labelled,
-        ["period"],
-        F.col("premis_desc") == F.lit(street),
-        total_name="total_crimes",
-        match_name="street_crimes",
-        pct_name="street_pct",
+    """Street share with the part-of-day label computed by a caller's Python function.
+
+    Crimes are counted per time first, so the function is called once per distinct time.
+    """
+    per_time = crimes.groupBy(whole_number("time_occ").alias("time_int")).agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(F.col("premis_desc") == F.lit(street)).alias("matching")
     )
+    labelled = per_time.withColumn("period", label_udf(labeller)("time_int")).where(F.col("period").isNotNull())
+    shares = labelled.groupBy("period").agg(
+        F.sum("total").alias("total_crimes"), F.sum("matching").alias("street_crimes")
+    ).withColumn("street_pct", F.round(F.col("street_crimes") / F.col("total_crimes") * 100.0, 3))
     return shares.select(*SHARE_COLUMNS).orderBy(F.col("street_pct").desc(), "period")
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from patrolstat.functions.geo import haversine_miles
+from patrolstat.functions.geo import haversine_miles, miles_of_term
 from patrolstat.functions.parsing import STREET
 from patrolstat.functions.udfs import ship_by_value
 from patrolstat.operators.aggregates import top_k_within
@@ -246,9 +246,9 @@ def run_nearest_division_stream(
     if rows:
         best = nearest_of_rows(rows, F.col("lat"), F.col("lon"), (), haversine_miles)
     else:
-        best = F.lit(None).cast("struct<distance:double,site:string>")
+        best = F.lit(None).cast("struct<score:double,site:string>")
     scored = points.select("dr_no", best.alias("best")).where(F.col("best").isNotNull()).select(
-        "dr_no", F.col("best.distance").alias("distance"), F.col("best.site").alias("division")
+        "dr_no", miles_of_term("best.score").alias("distance"), F.col("best.site").alias("division")
     )
     deltas = scored.groupBy("dr_no").applyInPandasWithState(
         ship_by_value(nearest_deltas),

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patrolstat.functions.geo import haversine_python
 from patrolstat.operators import nearest as nearest_op
 from patrolstat.plans import calendar, columns, common, income, nearest, quality
+from patrolstat.sources.workspace import work_dir
 
 TABLES = ("crime_hist", "crime_recent", "census_blocks", "income_zip", "police_stations")
 
@@ -165,6 +167,22 @@ def test_every_nearest_path_agrees(spark, odd, monkeypatch):
     assert len(main) > 0
 
 
+def test_many_sites_read_the_points_once(spark, odd):
+    """Made-up stations on a grid, more than fit into one expression."""
+    sites = [(f"s{i:05d}", 33.5 + (i % 35) / 40, -118.8 + (i // 35) / 40) for i in range(1201)]
+    stations = spark.createDataFrame(sites, "division string, station_lat double, station_lon double")
+    points = common.located(spark.read.parquet(f"{odd}/crime_hist.parquet"), ["dr_no"]).limit(300)
+    points.write.mode("overwrite").parquet(path := f"{work_dir(spark, 'many_sites')}/points")
+    points = spark.read.parquet(path)
+    found = nearest_op.nearest_site_by_key(points, stations, "dr_no")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    expected = {}
+    for p in points.collect():
+        best = min((haversine_python(p.lat, p.lon, lat, lon), name) for name, lat, lon in sites)
+        expected[p.dr_no] = min(best, expected.get(p.dr_no, best))
+    assert {r.dr_no: round(r.distance, 6) for r in found.collect()} == {k: round(d, 6) for k, (d, _) in expected.items()}
+
+
 def test_division_counts_add_up_to_located_report_numbers(spark, odd, con, tmp_path):
     stats = nearest.nearest_division_stats(spark, odd, output_dir=str(tmp_path / "stats")).collect()
     located = con.execute(
