@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patrolstat.functions.geo import haversine_miles, haversine_python
@@ -30,7 +30,7 @@ from patrolstat.operators.nearest import (
 from patrolstat.plans import common
 from patrolstat.sources.sinks import write_single_csv
 from patrolstat.sources.tables import table_path
-from patrolstat.sources.workspace import work_dir
+from patrolstat.sources.workspace import ensure_checkpoint_dir, work_dir
 
 MAX_STATIONS = 10_000
 
@@ -406,3 +406,62 @@ SELECT n.division, CAST(year(o.occ) AS INTEGER) AS year, CAST(month(o.occ) AS IN
 FROM n JOIN o USING (dr_no) WHERE o.occ IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+def workload_trend(monthly: DataFrame) -> DataFrame:
+    """Monthly counts per division with their change, 12-month mean and whether that rises.
+
+    ``monthly`` has (division, year, month, crime_count). Every division gets a row for each
+    month from the earliest to the latest of any division. ``mean_12m`` is NULL until there are
+    12 months, and ``rising`` compares it with its value a year earlier. The monthly counts are
+    checkpointed, so that finding the range of months does not work them out twice.
+    """
+    ensure_checkpoint_dir(monthly.sparkSession)
+    month_no = (F.col("year") * 12 + F.col("month") - 1).alias("month_no")
+    counted = monthly.select("division", month_no, "crime_count").checkpoint()
+    first, last = counted.agg(F.min("month_no"), F.max("month_no")).first()
+    months = F.sequence(F.lit(first).cast("int"), F.lit(last).cast("int"))
+    grid = counted.select("division").distinct().select("division", F.explode(months).alias("month_no"))
+    filled = grid.join(counted, ["division", "month_no"], "left").fillna(0, ["crime_count"])
+    in_order = Window.partitionBy("division").orderBy("month_no")
+    mean = F.when(F.row_number().over(in_order) >= 12, F.avg("crime_count").over(in_order.rowsBetween(-11, 0)))
+    trend = filled.withColumn("mean_12m", mean)
+    return trend.select(
+        "division",
+        F.floor(F.col("month_no") / 12).cast("int").alias("year"),
+        (F.col("month_no") % 12 + 1).alias("month"),
+        "crime_count",
+        (F.col("crime_count") - F.lag("crime_count").over(in_order)).alias("change"),
+        "mean_12m",
+        (F.col("mean_12m") > F.lag("mean_12m", 12).over(in_order)).alias("rising"),
+    )
+
+
+def division_workload_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change and 12-month mean of the crimes nearest to each division, to
+    flag stations whose load is rising."""
+    return workload_trend(nearest_division_monthly(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the workload trend.
+DIVISION_WORKLOAD_TREND_SQL = f"""
+WITH counted AS (
+  SELECT division, year * 12 + month - 1 AS month_no, crime_count FROM ({NEAREST_DIVISION_MONTHLY_SQL})
+), span AS (SELECT min(month_no) AS first_no, max(month_no) AS last_no FROM counted),
+grid AS (
+  SELECT division, unnest(range(first_no, last_no + 1)) AS month_no
+  FROM (SELECT DISTINCT division FROM counted) CROSS JOIN span
+), filled AS (
+  SELECT g.division, g.month_no, coalesce(c.crime_count, 0)::BIGINT AS crime_count
+  FROM grid g LEFT JOIN counted c ON c.division = g.division AND c.month_no = g.month_no
+), means AS (
+  SELECT *, crime_count - lag(crime_count) OVER w AS change,
+         CASE WHEN row_number() OVER w >= 12
+              THEN avg(crime_count) OVER (PARTITION BY division ORDER BY month_no ROWS 11 PRECEDING) END AS mean_12m
+  FROM filled WINDOW w AS (PARTITION BY division ORDER BY month_no)
+)
+SELECT division, CAST(month_no // 12 AS INTEGER) AS year, CAST(month_no % 12 + 1 AS INTEGER) AS month,
+       crime_count, change, mean_12m,
+       mean_12m > lag(mean_12m, 12) OVER (PARTITION BY division ORDER BY month_no) AS rising
+FROM means
+"""

@@ -71,6 +71,7 @@ CASES = {
     "populated_zip_population": (income.populated_zip_population, income.POPULATED_ZIP_POPULATION_SQL, False),
     "join_cross_hinted": (nearest.join_cross_hinted, nearest.JOIN_CROSS_BROADCAST_SQL, False),
     "nearest_division_monthly": (nearest.nearest_division_monthly, nearest.NEAREST_DIVISION_MONTHLY_SQL, False),
+    "division_workload_trend": (nearest.division_workload_trend, nearest.DIVISION_WORKLOAD_TREND_SQL, False),
     "weapon_share_by_area": (time_of_day.weapon_share_by_area, time_of_day.WEAPON_SHARE_BY_AREA_SQL, False),
     "crimes_by_victim_age_band": (time_of_day.crimes_by_victim_age_band, time_of_day.CRIMES_BY_VICTIM_AGE_BAND_SQL, False),
 }
