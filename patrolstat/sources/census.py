@@ -51,18 +51,31 @@ DOCUMENT_SCHEMA = T.StructType(
 )
 
 
+def _document_schema(found: T.StructType) -> T.StructType:
+    """``DOCUMENT_SCHEMA`` with the further block properties that the documents have."""
+    feature = getattr(found["features"].dataType, "elementType", None) if "features" in found.names else None
+    own = feature["properties"].dataType if isinstance(feature, T.StructType) and "properties" in feature.names else None
+    further = [f for f in own if f.name not in BLOCK_PROPERTIES.names] if isinstance(own, T.StructType) else []
+    properties = T.StructType([*BLOCK_PROPERTIES, *further])
+    features = T.StructType().add("type", T.StringType()).add("id", T.LongType()).add("properties", properties)
+    others = [f for f in DOCUMENT_SCHEMA if f.name != "features"]
+    return T.StructType([*others, T.StructField("features", T.ArrayType(features))])
+
+
 def read_census_blocks(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Reads census block documents from Parquet, or from multi-line GeoJSON files.
 
-    Both read with the properties-only schema. Spark does not prune nested fields through
+    Both read with a properties-only schema, to which properties found in the documents are
+    added (for GeoJSON, by a first pass over the files). Spark does not prune nested fields through
     ``explode`` of an array, so without it every polygon ring would be read and dropped;
     with it the Parquet reader never requests the geometry column chunks. A multi-line JSON
     file is parsed whole by one task, so its parallelism comes from having several files.
     """
     if fmt == "parquet":
-        return spark.read.schema(DOCUMENT_SCHEMA).parquet(path)
+        return spark.read.schema(_document_schema(spark.read.parquet(path).schema)).parquet(path)
     if fmt == "geojson":
-        return spark.read.schema(DOCUMENT_SCHEMA).option("multiLine", True).json(path).drop("doc_id")
+        reader = spark.read.option("multiLine", True)
+        return reader.schema(_document_schema(reader.json(path).schema)).json(path).drop("doc_id")
     raise ValueError(f"unknown census block format: {fmt!r}")
 
 

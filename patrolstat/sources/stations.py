@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolstat.functions.parsing import decimal_number
+from patrolstat.sources.crime import read_crime_csv
+
+
+def read_stations_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw station file: text columns by its header, in the same CSV form as the crimes."""
+    return read_crime_csv(spark, path)
 
 
 def clean_stations(raw: DataFrame, with_precinct: bool = False) -> DataFrame:
