@@ -16,10 +16,11 @@ watermark, so a row reported years later still updates its own month.
 
 Aggregated reports publish their current result after each micro-batch with
 ``foreachBatch``. Monthly and part-of-day counts have a handful of keys: their stateful
-aggregate runs in complete mode and the batch function ranks those few rows and overwrites
-the published table. The nearest-division summary has one state entry per report number,
-so it emits only changes per batch (see ``run_nearest_division_stream``). Rewriting each
-published table whole keeps a replayed batch idempotent.
+aggregate runs in complete mode and the batch function ranks those few rows. The
+nearest-division summary has one state entry per report number, so it emits only changes per
+batch (see ``run_nearest_division_stream``). Each batch publishes its report whole in a folder
+``batch=<id>`` of the output: readers take the highest id and never find the report missing,
+and a replayed batch only rewrites its own version.
 """
 
 from __future__ import annotations
@@ -65,13 +66,15 @@ def csv_report_stream(
     A CSV stream binds its declared schema by position, so files of different column
     orders cannot share a folder. ``layouts`` maps each folder to the header order of the
     files arriving there; every folder is read with its own declared text schema and the
-    streams are combined by column name, a column a layout lacks being NULL.
+    streams are combined by column name, a column a layout lacks being NULL. A file whose
+    header differs from its folder's layout stops the stream.
     """
     streams = []
     for folder, columns in layouts.items():
         reader = (
             spark.readStream.schema(", ".join(f"`{c}` string" for c in columns))
             .option("header", True)
+            .option("enforceSchema", False)
             .option("quote", '"')
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
@@ -93,10 +96,24 @@ def _published(spark: SparkSession, path: str, schema) -> DataFrame:
     """The published table, or an empty one of the right schema before the first batch."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
+def _publish_version(report: DataFrame, output_dir: str, batch_id: int) -> None:
+    """Writes a batch's report as one file beside the earlier versions, which stay readable."""
+    report.coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+
+
+def _latest_version(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
+    """The report of the last published batch, or an empty one before the first batch."""
+    versions = _published(spark, output_dir, f"{schema}, batch int")
+    last = versions.agg(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == F.lit(last)).drop("batch")
+
+
 def _run(writer, checkpoint_dir: str) -> None:
     query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -139,12 +156,13 @@ def run_top_months_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         ranked = top_k_within(batch, ["year"], top_months_order(), k)
-        ranked.select("year", "month", "crime_total", "ranking").orderBy(
+        report = ranked.select("year", "month", "crime_total", "ranking").orderBy(
             "year", F.col("crime_total").desc(), F.col("ranking").desc()
-        ).coalesce(1).write.mode("overwrite").parquet(output_dir)
+        )
+        _publish_version(report, output_dir, batch_id)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir)
-    return _published(spark, output_dir, TOP_MONTHS_SCHEMA)
+    return _latest_version(spark, output_dir, TOP_MONTHS_SCHEMA)
 
 
 def run_street_share_stream(
@@ -164,14 +182,15 @@ def run_street_share_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(
+        report = batch.withColumn(
             "street_pct", F.round(F.col("street_crimes") / F.col("total_crimes") * 100.0, 3)
         ).select("period", "street_pct", "total_crimes", "street_crimes").orderBy(
             F.col("street_pct").desc(), "period"
-        ).coalesce(1).write.mode("overwrite").parquet(output_dir)
+        )
+        _publish_version(report, output_dir, batch_id)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir)
-    return _published(spark, output_dir, STREET_SHARE_SCHEMA)
+    return _latest_version(spark, output_dir, STREET_SHARE_SCHEMA)
 
 
 NEAREST_STATE_SCHEMA = "distance double, division string"
@@ -208,16 +227,14 @@ def nearest_deltas(key, batches, state):
 
 
 def _previous_totals(spark: SparkSession, versions_dir: str, batch_id: int) -> DataFrame:
-    """The per-division totals published by the latest batch before ``batch_id``."""
-    empty = spark.createDataFrame([], TOTALS_SCHEMA)
-    try:
-        versions = spark.read.parquet(versions_dir).where(F.col("batch") < batch_id)
-    except AnalysisException:
-        return empty
-    last = versions.agg(F.max("batch")).collect()[0][0]
-    if last is None:
-        return empty
-    return versions.where(F.col("batch") == last).select("division", "crimes", "distance_sum")
+    """The per-division totals left by the batch before ``batch_id``.
+
+    Only the first batch starts from nothing. Later ones fail if the totals are gone, because
+    the state still knows the earlier report numbers and would not count them again.
+    """
+    if batch_id == 0:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    return spark.read.parquet(f"{versions_dir}/batch={batch_id - 1}")
 
 
 def run_nearest_division_stream(
@@ -274,11 +291,12 @@ def run_nearest_division_stream(
         version = f"{versions_dir}/batch={batch_id}"
         totals.coalesce(1).write.mode("overwrite").parquet(version)
         current = spark.read.parquet(version)
-        current.select(
+        report = current.select(
             "division",
             F.col("crimes").alias("crime_count"),
             F.round(F.col("distance_sum") / F.col("crimes"), 3).cast("double").alias("average_distance"),
-        ).orderBy(F.col("crime_count").desc(), "division").coalesce(1).write.mode("overwrite").parquet(output_dir)
+        ).orderBy(F.col("crime_count").desc(), "division")
+        _publish_version(report, output_dir, batch_id)
 
     _run(deltas.writeStream.outputMode("append").foreachBatch(publish), checkpoint_dir)
-    return _published(spark, output_dir, DIVISION_STATS_SCHEMA)
+    return _latest_version(spark, output_dir, DIVISION_STATS_SCHEMA)

@@ -4,11 +4,13 @@ import glob
 import os
 import shutil
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from patrolstat.plans import calendar, common, nearest, time_of_day
 from patrolstat.sources.crime import load_crimes, read_crime_csv
 from patrolstat.sources.sinks import write_parquet, write_single_csv
+from patrolstat.streaming import crime_stream
 from patrolstat.streaming import (
     run_convert_stream,
     run_nearest_division_stream,
@@ -115,6 +117,7 @@ def test_geojson_documents_flatten_to_properties(spark, tmp_path):
     (tmp_path / "b.geojson").write_text('{"type": "FeatureCollection", "name": "empty", "features": []}')
     rows = sorted(geojson_properties(spark, str(tmp_path)).collect(), key=lambda r: r.objectid)
     assert [(r.objectid, r.zcta20, r.pop20) for r in rows] == [(1, "90001", 12), (2, None, None)]
+    assert [r.extra for r in rows] == ["x", None]
     assert "geometry" not in rows[0].asDict()
 
 
@@ -138,3 +141,26 @@ def test_csv_arrivals_in_two_layouts_convert_by_name(spark, tmp_path):
     out = run_convert_stream(spark, None, str(tmp_path / "out"), str(tmp_path / "cp"), csv_layouts=folders)
     batch = hist.unionByName(recent, allowMissingColumns=True)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.select(*out.columns).collect()))
+
+
+def test_a_csv_file_with_another_header_stops_the_stream(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "report.csv").write_text("lat,dr_no\n34.1,1\n")
+    with pytest.raises(StreamingQueryException):
+        run_convert_stream(spark, None, str(tmp_path / "out"), str(tmp_path / "cp"), csv_layouts={str(folder): ["dr_no", "lat"]})
+
+
+def test_only_the_first_batch_may_start_without_totals(spark, tmp_path):
+    assert crime_stream._previous_totals(spark, str(tmp_path / "lost"), 0).count() == 0
+    with pytest.raises(AnalysisException):
+        crime_stream._previous_totals(spark, str(tmp_path / "lost"), 3).count()
+
+
+def test_published_reports_are_versions_and_readers_take_the_last(spark, tmp_path):
+    out, schema = str(tmp_path / "out"), "division string, crime_count bigint"
+    assert crime_stream._latest_version(spark, out, schema).collect() == []
+    for batch, count in ((0, 1), (1, 5), (1, 7)):
+        crime_stream._publish_version(spark.createDataFrame([("A", count)], schema), out, batch)
+    assert [tuple(r) for r in crime_stream._latest_version(spark, out, schema).collect()] == [("A", 7)]
+    assert spark.read.parquet(f"{out}/batch=0").collect()[0].crime_count == 1
