@@ -1,10 +1,10 @@
 """Find credentials in texts: known formats, and values that would be hard to guess.
 
 Three patterns find assignments such as ``token = "..."``, cloud access keys and long hexadecimal
-strings. Beyond them, values in the context of a credential (``passphrase is ...``) are judged by
-the cost of guessing them: dynamic programming splits a value into common words, dates, repeats,
-keyboard walks and brute-force characters so that the bits to guess are fewest. Values that stay
-expensive are real secrets; ``password123`` is not.
+strings. Beyond them, values with the name of a credential (``passphrase is ...``,
+``DB_PASSWORD=...``) are judged by the cost of guessing them: dynamic programming splits a value
+into common words, dates, repeats, keyboard walks and brute-force characters so that the bits to
+guess are fewest. Values that stay expensive are real secrets; ``password123`` is not.
 """
 
 from __future__ import annotations
@@ -27,11 +27,19 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SHORTEST_VALUE = 6
 
-#: A word for a credential, a link and a value that the patterns above may not cover.
-CONTEXT = re.compile(
-    r"""(?ai:\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[_ -]?key|private[_ -]?key))"""
-    r"""["']?\x20{0,3}(?:=>|[:=]|\x20(?:is|was)\x20)\x20{0,3}["'`]?([^\s"'`<>,;]{6,})"""
+#: A word for a credential, anywhere inside a name; ``secretary``, ``tokenizer`` or ``compass`` have none.
+NAME = re.compile(
+    r"""(?ai:(?:api|access|private|secret)[\x20_-]?key|pass(?:word|wd|phrase|code|key)|pwd|credential"""
+    r"""|secret(?!ar[iy]|ion|ive)|token(?!i[sz][aei])"""
+    r"""|(?<!by)(?<!com)(?<!sur)(?<!tres)(?<!over)(?<!under)(?-i:[Pp]ass(?![a-z])|PASS(?![A-Za-z])))"""
 )
+#: Every name holds one of these, in small letters or capitals.
+NAME_PARTS = ("key", "pass", "pwd", "credential", "secret", "token")
+#: The rest of a name and, with the empty group, a sign that a value follows.
+LINK = re.compile(
+    r"""[A-Za-z0-9_-]*(?:["']?[\x20\t]*(?:=>|:?=|:|(?<=[\x20\t])(?:is|was)[\x20\t])[\x20\t]*["'`]?(?=[^\s"'`<>,;]{6})())?"""
+)
+VALUE = re.compile(r"""[^\s"'`<>,;]+""")
 #: Values that take at least two to this power guesses are secrets.
 SECRET_BITS = 40.0
 
@@ -91,21 +99,39 @@ def guess_bits(value: str) -> float:
     return best[-1]
 
 
+def _guessed_values(text: str, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Values with the name of a credential that are hard to guess and touch none of the ``known`` spans.
+
+    A value that is turned down may hold another name and value, so the search goes on inside it. No
+    name or value is read again for each word in it, so the time is linear in the length.
+    """
+    known = sorted(known, reverse=True)
+    at = end = 0
+    while name := NAME.search(text, at):
+        link = LINK.match(text, name.end())
+        at = start = link.end()
+        if link[1] is None:
+            continue
+        if start >= end:
+            end = VALUE.match(text, start).end()
+        while known and known[-1][1] <= start:
+            known.pop()
+        if not (known and known[-1][0] < end) and guess_bits(text[start:end]) >= SECRET_BITS:
+            yield start, end
+            at = end
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, by start and then in the order of ``KINDS``."""
     if not text:
         return []
     spans = [("hex", *m.span()) for m in HEX.finditer(text)]
     spans += (("access", *m.span()) for m in ACCESS.finditer(text))
-    linked = ":" in text or "=" in text
-    if linked:
+    if ":" in text or "=" in text:
         spans += (("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= SHORTEST_VALUE)
-    if linked or " is " in text or " was " in text:
-        known = sorted((start, end) for _, start, end in spans)
-        for m in CONTEXT.finditer(text):
-            start, end = m.span(1)
-            if not any(a < end and start < b for a, b in known) and guess_bits(m[1]) >= SECRET_BITS:
-                spans.append(("guess", start, end))
+    lower = text.lower()
+    if any(part in lower for part in NAME_PARTS):
+        spans += [("guess", *span) for span in _guessed_values(text, [(start, end) for _, start, end in spans])]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
