@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine, with cross-polytope hashing.
 
 Three rounds of random signs and a fast Hadamard transform rotate each unit vector; the nearest
-signed axis is its bucket. Several tables use different signs. A query looks into the buckets of its
-``PROBES`` nearest axes in every table, and all vectors found there are ranked by their exact cosine.
+signed axis is its bucket. Several tables use different signs. In every table a query looks into the
+buckets of its ``PROBES`` nearest axes and goes on to further ones until they hold ``LEAST_HELD``
+vectors, so a few vectors are all compared. All vectors found are ranked by their exact cosine.
 
 Vectors in a bucket are dealt into blocks, so that a crowd of like vectors spreads over tasks. Each
 block returns only the best for each query.
@@ -21,6 +22,7 @@ from patrolstat.sources.tables import read_table
 
 #: With these, 97 % of the true neighbours of random 64-part vectors are found among 500 to 50,000.
 TABLES, PROBES = 6, 24
+LEAST_HELD = 64
 SMALLEST_BLOCK, LARGEST_BLOCK = 512, 65_536
 QUERIES_AT_ONCE = 256
 #: Products of whole matrices may differ by this much from the exact measure.
@@ -51,8 +53,15 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _hashed(vectors: DataFrame, probes: int) -> DataFrame:
-    """One row per vector, table and probed axis."""
+def _probed(order: np.ndarray, held: np.ndarray, least: int) -> np.ndarray:
+    """Which axes, nearest first, a query looks at: ``PROBES``, and more until they hold ``least`` vectors."""
+    held = held[order]
+    before = np.cumsum(held, axis=1) - held
+    return (held > 0) & ((np.arange(order.shape[1]) < PROBES) | (before < least))
+
+
+def _hashed(vectors: DataFrame, sizes: dict[int, int] | None = None, least: int = 0) -> DataFrame:
+    """One row per vector, table and axis: the nearest or, given the ``sizes`` of buckets, all that a query looks at."""
 
     def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,10 +69,16 @@ def _hashed(vectors: DataFrame, probes: int) -> DataFrame:
                 rows = _matrix(batch.column(1))
                 for table in range(TABLES):
                     scores = _axis_scores(rows, table)
-                    best = np.argsort(-scores, axis=1, kind="stable")[:, :probes]
-                    bucket = pa.array(best.ravel() + table * scores.shape[1])
-                    own = batch.take(pa.array(np.repeat(np.arange(len(rows)), best.shape[1])))
-                    yield pa.RecordBatch.from_arrays([bucket, *own.columns], ["bucket", "vec_id", "vector"])
+                    first = table * scores.shape[1]
+                    if sizes is None:
+                        row, best = np.arange(len(rows)), scores.argmax(axis=1)
+                    else:
+                        order = np.argsort(-scores, axis=1, kind="stable")
+                        held = np.array([sizes.get(first + axis, 0) for axis in range(scores.shape[1])])
+                        looked = _probed(order, held, least)
+                        row, best = np.nonzero(looked)[0], order[looked]
+                    own = batch.take(pa.array(row))
+                    yield pa.RecordBatch.from_arrays([pa.array(best + first), *own.columns], ["bucket", "vec_id", "vector"])
 
     return vectors.mapInArrow(hash_all, "bucket long, vec_id long, vector array<double>")
 
@@ -105,16 +120,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
 
     ``vectors`` has unique ``vec_id`` and ``embedding`` of one length; ``is_query`` picks queries among
     them. All vectors but the query itself are candidates. ``score`` is the cosine in double
-    precision; ties go to the smaller ``vec_id``. Vectors that are null, zero or not finite take no part,
+    precision; ties go to the smaller ``vec_id``. A query has fewer than ``k`` rows only if there are
+    fewer candidates. Vectors that are null, zero or not finite take no part,
     nor do rows without an id.
     """
     usable = vectors.where(usable_vector(F.col("embedding")) & F.col("vec_id").isNotNull())
     columns = [F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector")]
-    points = _hashed(usable.select(*columns), 1)
-    queries = _hashed(usable.where(is_query).select(*columns), PROBES)
+    points = _hashed(usable.select(*columns))
     sizes = points.groupBy("bucket").count()
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    per_block = min(max(total // TABLES // 64, SMALLEST_BLOCK), LARGEST_BLOCK)
+    held = {r["bucket"]: r["count"] for r in sizes.collect()}
+    queries = _hashed(usable.where(is_query).select(*columns), held, max(LEAST_HELD, k + 1))
+    per_block = min(max(sum(held.values()) // TABLES // 64, SMALLEST_BLOCK), LARGEST_BLOCK)
     blocks = F.broadcast(sizes.select("bucket", F.ceil(F.col("count") / per_block).alias("blocks")))
     dealt = points.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).drop("blocks")
     asked = queries.join(blocks, "bucket").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")

@@ -43,3 +43,20 @@ def test_odd_vectors_and_ties(spark):
     assert [tuple(r) for r in found] == [(0, i + 1, 11 + i, 1.0) for i in range(5)]
     assert neighbours.nearest_neighbours(vectors.limit(0), F.col("vec_id") == 0).collect() == []
     assert neighbours.nearest_neighbours(vectors.where("vec_id = 0"), F.col("vec_id") == 0).collect() == []
+
+
+@pytest.mark.parametrize("count", [2, 4, 7, 30])
+def test_few_long_vectors_are_all_compared(spark, count):
+    rows = [(50 * i, v) for i, v in enumerate(np.random.default_rng(count).normal(size=(count, 64)).tolist())]
+    rows[1] = (50, [-x for x in rows[0][1]])
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found: dict = {}
+    for r in neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == {q: [i for i, _ in near] for q, near in exact(rows).items()}
+
+
+def test_more_neighbours_than_usual(spark):
+    rows = list(enumerate(np.random.default_rng(0).normal(size=(120, 64)).tolist()))
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert neighbours.nearest_neighbours(vectors, F.col("vec_id") == 0, k=100).count() == 100
