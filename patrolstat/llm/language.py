@@ -23,8 +23,10 @@ from patrolstat.sources.tables import read_table
 
 #: Longest context, in bytes.
 ORDER = 3
-#: Bytes beyond ASCII with a place of their own in the trees; rarer ones share one.
-OWN_HIGH_BYTES = 20
+#: Letters without case and all bytes beyond ASCII have a symbol each, other characters share one.
+SYMBOLS = np.zeros(256, np.uint8)
+SYMBOLS[97:123] = SYMBOLS[65:91] = np.arange(1, 27)
+SYMBOLS[128:] = np.arange(27, 155)
 #: The trees are fitted on about this many labelled documents per language, taken by a hash of
 #: their id; whole texts are used.
 SAMPLE_PER_LANGUAGE = 2000
@@ -60,38 +62,65 @@ def _with_context(symbols: np.ndarray, edges: np.ndarray, size: int) -> np.ndarr
     return code
 
 
+class _Level:
+    """Code lengths after contexts of one length, one column per language.
+
+    Only what some language has seen is kept: ``codes`` of contexts with their next symbol, and
+    ``contexts`` with the cost of leaving them. ``shorter`` codes the rest.
+    """
+
+    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]], order: int, size: int, shorter: _Level | None) -> None:
+        self.shorter, self.size, self.suffix = shorter, size, size**order
+        cut = [codes % (self.suffix * size) for codes, _ in counts]
+        self.codes = np.unique(np.concatenate(cut)).astype(np.int32)
+        places = (np.searchsorted(self.codes, codes) for codes in cut)
+        count = np.stack([np.bincount(at, n, len(self.codes)) for at, (_, n) in zip(places, counts, strict=True)], 1)
+        self.contexts, first, repeats = np.unique(self.codes // size, return_index=True, return_counts=True)
+        kinds = np.add.reduceat(count > 0, first, axis=0, dtype=np.int64)
+        total = np.add.reduceat(count, first, axis=0) + kinds
+        self.escape = np.log2(np.where(kinds > 0, total / np.maximum(kinds, 1), 1)).astype(np.float32)
+        own = np.log2(np.maximum(np.repeat(total, repeats, axis=0), 1) / np.maximum(count, 1))
+        self.bits = np.where(count > 0, own, np.repeat(self.escape, repeats, axis=0) + self._after_shorter(self.codes)).astype(np.float32)
+
+    def _after_shorter(self, codes: np.ndarray) -> np.ndarray | np.float32:
+        return self.shorter.lengths(codes % self.suffix) if self.shorter else np.float32(np.log2(self.size))
+
+    def lengths(self, codes: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        bits = self.bits[at]
+        new = np.flatnonzero(self.codes[at] != codes)
+        if len(new):
+            context = codes[new] // self.size
+            at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
+            left = np.where((self.contexts[at] == context)[:, None], self.escape[at], np.float32(0))
+            bits[new] = left + self._after_shorter(codes[new])
+        return bits
+
+
 class ContextTrees:
     """Frozen counts of one context tree per language."""
 
-    def __init__(self, languages: list[str], symbols: np.ndarray, counts: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        self.languages, self.symbols, self.counts = languages, symbols, counts
-        self.size = int(symbols.max()) + 1
+    symbols, size = SYMBOLS, int(SYMBOLS.max()) + 1
+
+    def __init__(self, languages: list[str], counts: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        self.languages, self.counts = languages, counts
 
     @cached_property
-    def bits(self) -> np.ndarray:
-        """Code length of every symbol after every longest context, one column per language."""
-        bits = np.empty((self.size ** (ORDER + 1), len(self.languages)), np.float32)
-        for column, (codes, n) in enumerate(self.counts):
-            seen = np.zeros(self.size ** (ORDER + 1), np.int32)
-            seen[codes] = n
-            by_order = [seen.reshape((self.size,) * (ORDER + 1))]
-            while by_order[-1].ndim > 1:
-                by_order.append(by_order[-1].sum(axis=0))
-            cost = np.full(self.size, np.log2(self.size), np.float32)
-            for count in reversed(by_order):
-                kinds = np.count_nonzero(count, axis=-1, keepdims=True).astype(np.float32)
-                total = count.sum(axis=-1, keepdims=True) + kinds
-                escape = np.log2(np.where(kinds > 0, total / np.maximum(kinds, 1), 1))
-                own = np.log2(np.maximum(total, 1) / np.maximum(count, 1)).astype(np.float32)
-                cost = np.where(count > 0, own, escape.astype(np.float32) + cost)
-            bits[:, column] = cost.ravel()
-        return bits
+    def _longest(self) -> _Level:
+        level = None
+        for order in range(ORDER + 1):
+            level = _Level(self.counts, order, self.size, level)
+        return level
+
+    def code_lengths(self, codes: np.ndarray) -> np.ndarray:
+        """Bits of every symbol after its longest context, one column per language."""
+        return self._longest.lengths(codes)
 
     def predict(self, texts: pa.Array) -> tuple[list[str], list[float]]:
         """Language and its probability, given the code lengths, for every text."""
         names, scores = [], []
         for first, data, edges in _slices(texts):
-            bits = self.bits[_with_context(self.symbols[data], edges, self.size)]
+            bits = self.code_lengths(_with_context(self.symbols[data], edges, self.size))
             sums = np.vstack((np.zeros((1, bits.shape[1])), np.cumsum(bits, axis=0, dtype=np.float64)))
             total = sums[edges[1:]] - sums[edges[:-1]]
             best = total.argmin(axis=1)
@@ -105,9 +134,8 @@ class ContextTrees:
         return names, scores
 
 
-def _count_contexts(labelled: DataFrame, symbols: np.ndarray) -> DataFrame:
+def _count_contexts(labelled: DataFrame) -> DataFrame:
     """How often each symbol follows each longest context, per language."""
-    size = int(symbols.max()) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +143,7 @@ def _count_contexts(labelled: DataFrame, symbols: np.ndarray) -> DataFrame:
             of_text = languages.indices.to_numpy()
             for first, data, edges in _slices(batch.column(0)):
                 owner = np.repeat(of_text[first : first + len(edges) - 1], np.diff(edges)).astype(np.int64)
-                code = _with_context(symbols[data], edges, size)
+                code = _with_context(SYMBOLS[data], edges, ContextTrees.size)
                 pairs, n = np.unique(owner << 32 | code, return_counts=True)
                 names = languages.dictionary.take(pa.array(pairs >> 32))
                 yield pa.RecordBatch.from_arrays([names, pa.array(pairs & 0xFFFFFFFF), pa.array(n)], ["lang", "code", "n"])
@@ -123,20 +151,6 @@ def _count_contexts(labelled: DataFrame, symbols: np.ndarray) -> DataFrame:
     return labelled.mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
 
 
-def _count_high_bytes(labelled: DataFrame) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(256, np.int64)
-        for batch in batches:
-            for _, data, _ in _slices(batch.column(0)):
-                n += np.bincount(data, minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(n)], ["byte", "n"])
-
-    found = labelled.mapInArrow(count, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(256, np.int64)
-    counts[found["byte"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return counts[128:]
-
-
 def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> ContextTrees | None:
     """Context trees from ``doc_id``, ``text`` and ``lang``; None if no row has text and language.
 
@@ -149,16 +163,10 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) ->
     steps = 1 << 30
     limit = F.coalesce(*(F.when(F.col("lang") == k, F.lit(steps * sample_per_language // n)) for k, n in sizes.items()))
     sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < limit).select("text", "lang")
-    symbols = np.zeros(256, np.uint8)
-    symbols[97:123] = symbols[65:91] = np.arange(1, 27)
-    high = _count_high_bytes(sample)
-    symbols[128:] = 27
-    own = [b for b in np.argsort(-high, kind="stable")[:OWN_HIGH_BYTES] if high[b]]
-    symbols[[128 + b for b in own]] = 28 + np.arange(len(own))
-    found = _count_contexts(sample, symbols).toPandas()
+    found = _count_contexts(sample).toPandas()
     languages = sorted(found["lang"].unique())
     groups = (found[found["lang"] == name] for name in languages)
-    return ContextTrees(languages, symbols, [(g["code"].to_numpy(np.int64), g["n"].to_numpy(np.int64)) for g in groups])
+    return ContextTrees(languages, [(g["code"].to_numpy(np.int64), g["n"].to_numpy(np.int64)) for g in groups])
 
 
 def identify(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:

@@ -45,7 +45,16 @@ def test_code_length_matches_a_plain_count(spark):
     edges = np.array([0, len(asked.encode())])
     data = np.frombuffer(asked.encode(), np.uint8)
     codes = language._with_context(trees.symbols[data], edges, trees.size)
-    assert math.isclose(trees.bits[codes, 0].sum(), bits, rel_tol=1e-5)
+    assert math.isclose(trees.code_lengths(codes)[:, 0].sum(), bits, rel_tol=1e-5)
+
+
+def test_rare_bytes_tell_languages_apart(spark):
+    """The languages differ in one byte, and many other bytes are more frequent."""
+    common = "".join(map(chr, range(0x400, 0x440))) * 20
+    docs = spark.createDataFrame([(1, common + " éa éa", "aa", ""), (2, common + " ũa ũa", "bb", "")], COLUMNS)
+    asked = spark.createDataFrame([(1, "éa éa", None, ""), (2, "ũa ũa", None, "")], COLUMNS)
+    found = language.identify(asked, language.fit(docs)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "aa", 2: "bb"}
 
 
 def test_odd_rows(spark):
