@@ -2,6 +2,8 @@
 
 Every stage takes (spark, docs, data folder) and returns a table, which is written as Parquet and
 read again as the next stage's documents. All but the last return the columns of ``documents``.
+Documents with a null or empty text go in the first two stages. Documents whose ids are null are never
+near duplicates of others. Further columns pass through.
 """
 
 from __future__ import annotations
@@ -17,13 +19,15 @@ from patrolstat.sources.workspace import work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or whose language cannot be told."""
+    """Drop documents without letters or whose language cannot be told; keep all if none has a ``lang`` to learn from."""
     return language.with_known_language(docs, language.fit(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of lines that occurred before; documents of which nothing is left go."""
     kept = lines.remove_repeated_lines(docs).where("text <> ''")
+    if "n_chars" not in docs.columns:
+        return kept
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -33,7 +33,8 @@ SAMPLE_PER_LANGUAGE = 2000
 UNKNOWN = "und"
 #: Documents whose best language is less likely than this are rejected.
 LEAST_SCORE = 0.5
-SLICE_BYTES = 1 << 20
+#: Texts worked on at once; a worker needs over a hundred times as many bytes for them.
+SLICE_BYTES = 1 << 17
 
 
 def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -189,15 +190,20 @@ def identify(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
-    """The documents whose language the trees can tell, all columns unchanged."""
+    """The documents whose language the trees can tell, all columns unchanged.
+
+    Without trees, as when no document has a language to learn from, nothing is known against any
+    document and all are kept.
+    """
+    if trees is None:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(trees)
     text = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if shared.value is not None:
-                names, scores = shared.value.predict(batch.column(text))
-                yield batch.filter(pa.array([n != UNKNOWN and s >= LEAST_SCORE for n, s in zip(names, scores, strict=True)]))
+            names, scores = shared.value.predict(batch.column(text))
+            yield batch.filter(pa.array([n != UNKNOWN and s >= LEAST_SCORE for n, s in zip(names, scores, strict=True)], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -77,5 +77,6 @@ def test_empty_tables_and_no_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None, None)], COLUMNS)
     assert language.fit(docs) is None
     assert language.identify(docs, None).collect() == [(1, "und", 0.0)]
+    assert language.with_known_language(docs, None).collect() == docs.collect()
     trees = language.fit(docs.withColumn("lang", F.lit("en")))
     assert language.identify(docs.limit(0), trees).count() == 0

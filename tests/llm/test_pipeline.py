@@ -20,3 +20,14 @@ def test_empty_documents(spark, small):
     docs = read_table(spark, small, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, small).collect() == []
+
+
+def test_odd_documents_and_no_languages(spark, small):
+    """Documents made up for the test: null texts, repeated rows, no labels, and columns named as the stages' own."""
+    long = " ".join(f"word{k}" for k in range(60))
+    rows = [(1, long, "a"), (1, long, "a"), (2, long, None), (3, None, "b"), (4, "", "c"), (5, "other text", "d"), (None, "no id", "e")]
+    docs = spark.createDataFrame([(*r, None) for r in rows], "doc_id long, text string, bucket string, lang string")
+    for _, stage in corpus_pipeline.STAGES:
+        kept, docs = docs, stage(spark, docs, small).checkpoint()
+    assert {r.doc_id for r in docs.select("doc_id").collect()} == {1, 5, None}
+    assert kept.columns == ["doc_id", "text", "bucket", "lang"]
