@@ -15,7 +15,6 @@ from __future__ import annotations
 import json
 import os
 import re
-import sys
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
@@ -43,13 +42,9 @@ FREQUENT, SAMPLE_DOCUMENTS = 200_000, 20_000
 AT_ONCE = 10_000
 
 
-@cache
-def _unassigned() -> re.Pattern:
-    """Characters unknown to this Python's Unicode tables; libraries may differ about their kind."""
-    known = np.array([unicodedata.category(chr(c)) != "Cn" for c in range(sys.maxunicode + 1)])
-    edges = np.flatnonzero(np.diff(np.concatenate(([True], known, [True]))))
-    ranges = (f"{re.escape(chr(a))}-{re.escape(chr(b - 1))}" for a, b in edges.reshape(-1, 2))
-    return re.compile(f"[{''.join(ranges)}]")
+def _has_unassigned(text: str) -> bool:
+    """Whether a character is unknown to this Python's Unicode tables; libraries may differ about its kind."""
+    return not text.isascii() and any(unicodedata.category(c) == "Cn" for c in set(text))
 
 
 class PreTokens:
@@ -67,7 +62,7 @@ class PreTokens:
         self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
 
     def _split(self, text: str) -> list[str]:
-        if text.isascii() or not _unassigned().search(text):
+        if not _has_unassigned(text):
             return PRE_TOKEN.findall(text)
         return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 

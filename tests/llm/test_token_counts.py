@@ -58,5 +58,5 @@ def test_characters_are_split_as_the_tokenizer_does():
         pieces = token_counts.PreTokens(file.read())
     points = [chr(c) for c in range(0, sys.maxunicode + 1, 7) if not 0xD800 <= c < 0xE000]
     for k in range(0, len(points), 4096):
-        text = "".join(f"a{c}1{c}!{c} " for c in points[k : k + 4096] if not token_counts._unassigned().match(c))
+        text = "".join(f"a{c}1{c}!{c} " for c in points[k : k + 4096] if not token_counts._has_unassigned(c))
         assert token_counts.PRE_TOKEN.findall(text) == [text[a:b] for _, (a, b) in pieces.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
