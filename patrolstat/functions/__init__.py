@@ -8,6 +8,7 @@ from patrolstat.functions.parsing import (
     is_street,
     parse_money,
     parse_report_date,
+    report_date,
     whole_number,
 )
 
@@ -22,6 +23,7 @@ __all__ = [
     "is_street",
     "parse_money",
     "parse_report_date",
+    "report_date",
     "time_band",
     "time_band_python",
     "whole_number",

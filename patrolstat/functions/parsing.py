@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 # Report dates come as 'MM/DD/YYYY hh:mm:ss AM|PM' or ISO 'YYYY-MM-DD', the latter
 # optionally followed by 'T' or a space and a time of day.
 US_DATE_TIME = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M$"
+US_CLOCK = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M$"
 US_DATE_TIME_PATTERN = "MM/dd/yyyy hh:mm:ss a"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
 
@@ -79,6 +80,13 @@ def parse_report_date(c: Column | str, patterns: Sequence[str] = ()) -> Column:
     return parsed
 
 
+def report_date(c: Column | str) -> Column:
+    """The calendar date of a report date, whatever the session's time zone; NULL for other text."""
+    c = _col(c)
+    us = F.concat_ws("-", F.substring(c, 7, 4), F.substring(c, 1, 2), F.substring(c, 4, 2))
+    return F.when(c.rlike(US_CLOCK), us.try_cast("date")).when(c.rlike(ISO_DATE), c.try_cast("timestamp_ntz").cast("date"))
+
+
 def is_street(premise: Column | str, value: str = STREET) -> Column:
     """1 when the premise equals ``value`` exactly (case and spaces count), else 0, never NULL."""
     return F.when(_col(premise) == F.lit(value), F.lit(1)).otherwise(F.lit(0))
