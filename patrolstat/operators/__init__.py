@@ -1,6 +1,6 @@
 """Relational building blocks shared by the reports."""
 
-from patrolstat.operators.aggregates import count_with_share, positions_within, rank_within, top_k_within
+from patrolstat.operators.aggregates import count_with_share, positions_within, rank_within, running_totals, top_k_within
 from patrolstat.operators.joins import JOIN_HINTS, bounded_count, bounded_rows, join_with_hint
 from patrolstat.operators.nearest import (
     nearest_site_by_key,
@@ -17,6 +17,7 @@ __all__ = [
     "positions_within",
     "nearest_site_by_key",
     "rank_within",
+    "running_totals",
     "ranked_site_pairs",
     "site_pairs",
     "top_k_within",

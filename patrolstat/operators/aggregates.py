@@ -66,6 +66,28 @@ def top_k_within(
     return rank_within(df, partition, order, name, method).where(F.col(name) <= k)
 
 
+def running_totals(df: DataFrame, order: Sequence[Column | str], totals: dict[str, Column]) -> DataFrame:
+    """Adds sums over all rows up to and including each one, in ``order`` over the whole table.
+
+    Rows are range-partitioned and summed within each partition; what the partitions before it hold, one row
+    for each, is added afterwards, so no task sees the whole table. Rows are checkpointed in between, so that
+    a recomputed partition keeps its range. ``order`` must tell all rows apart; ``totals`` are whole numbers, none negative.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    summed = ranged.withColumns({name: F.sum(value).over(within) for name, value in totals.items()}).checkpoint()
+    ends = summed.groupBy("_pid").agg(*(F.max(name).alias(name) for name in totals)).orderBy("_pid").collect()
+    before, carried = [], [0] * len(totals)
+    for end in ends:
+        before.append((end["_pid"], *carried))
+        carried = [c + end[name] for c, name in zip(carried, totals, strict=True)]
+    columns = ", ".join(f"`before {name}` bigint" for name in totals)
+    joined = summed.join(F.broadcast(df.sparkSession.createDataFrame(before, f"_pid int, {columns}")), "_pid")
+    return joined.select(*df.columns, *((F.col(name) + F.col(f"before {name}")).alias(name) for name in totals))
+
+
 def positions_within(
     df: DataFrame,
     key: str,

@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from patrolstat.plans import calendar, columns, files, income, nearest, quality, time_of_day
+from patrolstat.plans import calendar, columns, curation, files, income, nearest, outlook, places, quality, time_of_day
 
 TABLES = ("crime_hist", "crime_recent", "census_blocks", "income_zip", "police_stations")
 
@@ -73,6 +73,10 @@ CASES = {
     "nearest_division_monthly": (nearest.nearest_division_monthly, nearest.NEAREST_DIVISION_MONTHLY_SQL, False),
     "division_workload_trend": (nearest.division_workload_trend, nearest.DIVISION_WORKLOAD_TREND_SQL, False),
     "weapon_share_by_area": (time_of_day.weapon_share_by_area, time_of_day.WEAPON_SHARE_BY_AREA_SQL, False),
+    "curate_crime_reports": (curation.curate_crime_reports, curation.CURATED_REPORTS_SQL, False),
+    "crime_concentration_by_address": (places.crime_concentration_by_address, places.CRIME_CONCENTRATION_SQL, False),
+    "crime_hotspots": (places.crime_hotspots, places.CRIME_HOTSPOTS_SQL, False),
+    "clearance_rate_by_area": (outlook.clearance_rate_by_area, outlook.CLEARANCE_RATE_SQL, False),
     "crimes_by_victim_age_band": (time_of_day.crimes_by_victim_age_band, time_of_day.CRIMES_BY_VICTIM_AGE_BAND_SQL, False),
 }
 
