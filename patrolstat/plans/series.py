@@ -26,6 +26,7 @@ MILES_PER_DEGREE = EARTH_RADIUS_MILES * math.pi / 180
 #: Boxes are this much smaller, and searches this much wider, than exact geometry on a sphere asks for.
 SPARE = 1e-3
 BOX = ["crm_cd", "row", "column", "span"]
+TO_BOX = ["to_row", "to_column", "to_span"]
 
 
 class _Grid:
@@ -58,7 +59,7 @@ class _Grid:
         own = F.col("to_row")
         found = found.withColumn("to_column", between(self.column(F.col("west") - sideways, own), self.column(F.col("east") + sideways, own)))
         found = found.withColumn("to_span", between(self.span(F.col("first") - self.days), self.span(F.col("last") + self.days)))
-        return found.where(F.struct("to_row", "to_column", "to_span") > F.struct("row", "column", "span"))
+        return found.where(F.struct(*TO_BOX) > F.struct("row", "column", "span"))
 
 
 def _close(one: Column, other: Column, miles: float, days: int) -> Column:
@@ -90,13 +91,13 @@ def find_series(crimes: DataFrame, max_miles: float = MAX_MILES, max_days: int =
         F.min("lat").alias("south"), F.max("lat").alias("north"),
         F.min("lon").alias("west"), F.max("lon").alias("east"),
         F.min("day").alias("first"), F.max("day").alias("last"),
-    )
-    others = chunks.select(
-        "crm_cd", F.col("row").alias("to_row"), F.col("column").alias("to_column"), F.col("span").alias("to_span"),
-        F.col("name").alias("other"), F.col("places").alias("other_places"),
-    )
+    ).checkpoint()
+    # Few of the boxes around hold anything, so their places are fetched for those alone.
+    target = ["crm_cd", *(F.col(c).alias(f"to_{c}") for c in BOX[1:])]
+    near = grid.around(chunks.drop("name", "places")).join(sizes.select(*target), ["crm_cd", *TO_BOX], "left_semi").select(*BOX, "chunk", *TO_BOX)
+    others = chunks.select(*target, F.col("name").alias("other"), F.col("places").alias("other_places"))
     close = F.exists("places", lambda one: F.exists("other_places", lambda other: _close(one, other, max_miles, max_days)))
-    touching = grid.around(chunks).join(others, ["crm_cd", "to_row", "to_column", "to_span"]).where(close)
+    touching = near.join(chunks.select(*BOX, "chunk", "name", "places"), [*BOX, "chunk"]).join(others, ["crm_cd", *TO_BOX]).where(close)
     node = lambda name: F.struct("crm_cd", F.col(name).alias("dr_no"))
     members = boxed.select("dr_no", *BOX).distinct().join(names, BOX).select("crm_cd", "dr_no", "name").distinct()
     several = members.groupBy("crm_cd", "dr_no").count().where("count > 1").drop("count")
