@@ -198,14 +198,13 @@ def with_known_language(docs: DataFrame, trees: ContextTrees | None) -> DataFram
     if trees is None:
         return docs
     shared = docs.sparkSession.sparkContext.broadcast(trees)
-    text = docs.columns.index("text")
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, scores = shared.value.predict(batch.column(text))
-            yield batch.filter(pa.array([n != UNKNOWN and s >= LEAST_SCORE for n, s in zip(names, scores, strict=True)], pa.bool_()))
+    # Only texts go to Python and only verdicts come back, which takes less memory than whole rows.
+    def known(texts: pa.Array) -> pa.Array:
+        names, scores = shared.value.predict(texts)
+        return pa.array([n != UNKNOWN and s >= LEAST_SCORE for n, s in zip(names, scores, strict=True)], pa.bool_())
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(F.arrow_udf(known, "boolean")(F.col("text")))
 
 
 def _held_out(doc_id: Column) -> Column:

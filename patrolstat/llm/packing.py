@@ -36,7 +36,7 @@ END_ID = 0
 ROUNDS = 120
 #: Parts of the program's solution that are rounded in turn; the one with the fewest sequences stays.
 ROUNDED_SHARES = (1.0, 0.9, 0.7, 0.4, 0.0)
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 130_000
 WORDS_AT_ONCE = 10_000
 TEXTS_AT_ONCE = 1000
 
