@@ -17,6 +17,9 @@ from patrolstat.llm import decontaminate, language, lines, near_duplicates, pack
 from patrolstat.sources.tables import read_table
 from patrolstat.sources.workspace import work_dir
 
+#: Workers still hold memory of earlier stages when they pack, so they remember fewer words.
+CACHED_WORDS = 130_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters or whose language cannot be told; keep all if none has a ``lang`` to learn from."""
@@ -44,7 +47,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place what is left in training sequences."""
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, cached_words=CACHED_WORDS)
 
 
 STAGES = [

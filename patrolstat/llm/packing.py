@@ -36,7 +36,8 @@ END_ID = 0
 ROUNDS = 120
 #: Parts of the program's solution that are rounded in turn; the one with the fewest sequences stays.
 ROUNDED_SHARES = (1.0, 0.9, 0.7, 0.4, 0.0)
-MAX_CACHED_WORDS = 130_000
+#: Each task's worker remembers up to twice as many words, at about 200 bytes each.
+CACHED_WORDS = 400_000
 WORDS_AT_ONCE = 10_000
 TEXTS_AT_ONCE = 1000
 
@@ -46,11 +47,12 @@ class WordTokenizer:
     letters with punctuation.
 
     Each distinct word is tokenized once and remembered. Words that were not used while
-    ``MAX_CACHED_WORDS`` others came in are forgotten, which changes speed only.
+    ``cached_words`` others came in are forgotten, which changes speed only.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS) -> None:
         self.tokenizer, self.known, self.earlier = Tokenizer.from_str(definition), {}, {}
+        self.cached_words = cached_words
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         texts = pc.replace_substring_regex(pc.fill_null(texts.cast(pa.large_string()), ""), r"([A-Za-z])([.,!?])", r"\1 \2")
@@ -58,7 +60,7 @@ class WordTokenizer:
         bounds = words.offsets.to_numpy()
         encoded = words.values.dictionary_encode()
         word_of, distinct = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
-        if len(self.known) > MAX_CACHED_WORDS:
+        if len(self.known) > self.cached_words:
             self.known, self.earlier = {}, self.known
         new = []
         for w in distinct:
@@ -86,12 +88,14 @@ class WordTokenizer:
 
 
 @cache
-def _tokenizer(definition: str) -> WordTokenizer:
+def _tokenizer(definition: str, cached_words: int) -> WordTokenizer:
     """One for all tasks of a worker, so that words are remembered between them."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, cached_words)
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, digest: bool = False) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, digest: bool = False, cached_words: int = CACHED_WORDS
+) -> DataFrame:
     """Token ids of every document, an end mark behind them, cut only where longer than ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before the piece),
@@ -103,7 +107,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     names = ["doc_id", "piece", "start", "length", "ids_crc32" if digest else "ids"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = _tokenizer(shared.value)
+        tokenize = _tokenizer(shared.value, cached_words)
         parts = (b.slice(k, TEXTS_AT_ONCE) for b in batches for k in range(0, len(b), TEXTS_AT_ONCE))
         for batch in parts:
             owner, piece, length, content = [], [], [], []
@@ -264,10 +268,13 @@ def sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Places of all documents in sequences of ``CAPACITY`` tokens, with a digest of each piece's ids."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, cached_words: int = CACHED_WORDS) -> DataFrame:
+    """Places of all documents in sequences of ``CAPACITY`` tokens, with a digest of each piece's ids.
+
+    Remembering fewer words saves memory and costs time.
+    """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    pieces = token_pieces(docs, os.path.join(folder, "word_bpe_49k.json"), digest=True)
+    pieces = token_pieces(docs, os.path.join(folder, "word_bpe_49k.json"), digest=True, cached_words=cached_words)
     return pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
