@@ -1,7 +1,7 @@
 """Column expressions: every function takes and returns ``pyspark.sql.Column``."""
 
 from patrolstat.functions.bands import DEFAULT_BANDS, NIGHT, time_band, time_band_python
-from patrolstat.functions.geo import EARTH_RADIUS_MILES, haversine_miles, haversine_python
+from patrolstat.functions.geo import EARTH_RADIUS_MILES, haversine_arrays, haversine_miles, haversine_python
 from patrolstat.functions.parsing import (
     clean_digits,
     decimal_number,
@@ -19,6 +19,7 @@ __all__ = [
     "clean_digits",
     "decimal_number",
     "haversine_miles",
+    "haversine_arrays",
     "haversine_python",
     "is_street",
     "parse_money",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,3 +57,15 @@ def haversine_python(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_MILES)
         return None
     line = math.dist(_on_unit_sphere(lat1, lon1), _on_unit_sphere(lat2, lon2))
     return 2.0 * radius * math.asin(min(line / 2.0, 1.0))
+
+
+def haversine_arrays(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_MILES) -> np.ndarray:
+    """The same distances for arrays of coordinates, NaN where one is NaN."""
+    north1, east1, north2, east2 = map(np.radians, (lat1, lon1, lat2, lon2))
+    ring1, ring2 = np.cos(north1), np.cos(north2)
+    line = np.sqrt(
+        (ring1 * np.cos(east1) - ring2 * np.cos(east2)) ** 2
+        + (ring1 * np.sin(east1) - ring2 * np.sin(east2)) ** 2
+        + (np.sin(north1) - np.sin(north2)) ** 2
+    )
+    return 2.0 * radius * np.arcsin(np.minimum(line / 2.0, 1.0))

@@ -123,15 +123,16 @@ def positions_within(
         .drop("_before", "_key_start")
         .checkpoint(eager=True)
     )
+    whole_key = F.struct(key)  # never NULL itself, so that min and max see a NULL key
     edges = (
         local.groupBy("_pid", key)
         .agg(F.sum(weight).alias("_w"))
         .groupBy("_pid")
         .agg(
-            F.min(key).alias("first"),
-            F.max(key).alias("last"),
-            F.min_by("_w", key).alias("first_w"),
-            F.max_by("_w", key).alias("last_w"),
+            F.min(whole_key).alias("first"),
+            F.max(whole_key).alias("last"),
+            F.min_by("_w", whole_key).alias("first_w"),
+            F.max_by("_w", whole_key).alias("last_w"),
         )
         .orderBy("_pid")
         .collect()
@@ -141,14 +142,14 @@ def positions_within(
     for e in edges:
         carry = carried if e["first"] == prev_last else 0
         if carry:
-            carries.append((e["_pid"], e["first"], carry))
+            carries.append((e["_pid"], *e["first"], carry))
         carried = carry + e["first_w"] if e["first"] == e["last"] else e["last_w"]
         prev_last = e["last"]
     key_type = df.schema[key].dataType.simpleString()
     shifts = spark.createDataFrame(carries, f"_pid int, _first {key_type}, _carry bigint")
     joined = local.join(
         F.broadcast(shifts),
-        (local["_pid"] == shifts["_pid"]) & (local[key] == shifts["_first"]),
+        (local["_pid"] == shifts["_pid"]) & local[key].eqNullSafe(shifts["_first"]),
         "left",
     )
     return joined.select(

@@ -9,17 +9,18 @@ summary aggregates one row per report number. The crimes are scanned once, readi
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patrolstat.functions.geo import haversine_miles, haversine_python
+from patrolstat.functions.geo import haversine_arrays, haversine_miles
 from patrolstat.functions.parsing import decimal_number, parse_report_date, whole_number
-from patrolstat.functions.udfs import distance_udf
+from patrolstat.functions.udfs import ArrayDistance
 from patrolstat.operators.joins import JOIN_HINTS, bounded_rows, join_with_hint
 from patrolstat.operators.nearest import (
+    DEFAULT_INLINE_MAX,
     DistanceFn,
     nearest_of_rows,
     nearest_site_by_key,
@@ -57,13 +58,13 @@ def nearest_per_incident(
     distance: DistanceFn = haversine_miles,
     keys: Sequence[str] = ("dr_no",),
     site_extra: Sequence[str] = (),
-    opaque_distance: bool = False,
+    distance_fn: ArrayDistance | None = None,
 ) -> DataFrame:
     """(keys..., division, distance, *site_extra): the nearest usable station per key."""
     points = common.located(crimes, keys)
     return nearest_site_by_key(
         points, stations, list(keys), site_extra=site_extra, distance=distance,
-        opaque_distance=opaque_distance,
+        distance_fn=distance_fn,
     )
 
 
@@ -114,17 +115,17 @@ def nearest_division_stats(
 def nearest_division_stats_udf(
     spark: SparkSession,
     data_dir: str,
-    distance_fn: Callable[[float, float, float, float], float | None] = haversine_python,
+    distance_fn: ArrayDistance = haversine_arrays,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Nearest-division summary with distances from a caller's Python function of
-    (lat1, lon1, lat2, lon2). The function runs in Arrow batches; a NULL result never wins.
+    """Nearest-division summary with distances from a caller's Python function.
+
+    The function takes four arrays (lat1, lon1, lat2, lon2) of one length, in degrees, and returns
+    the distances; NaN never wins. ``functions.udfs.pairwise`` makes one from a function of two points.
     """
-    fn = distance_udf(distance_fn)
     result = division_stats(
         nearest_per_incident(
-            common.crimes(spark, data_dir), common.stations(spark, data_dir), distance=fn,
-            opaque_distance=True,
+            common.crimes(spark, data_dir), common.stations(spark, data_dir), distance_fn=distance_fn
         )
     )
     return write_single_csv(result, output_dir or work_dir(spark, "nearest_division_stats_udf"))
@@ -134,12 +135,12 @@ def join_cross_broadcast(spark: SparkSession, data_dir: str, hint: str = "auto")
     """Every located crime row paired with every station row and their distance.
 
     A station without coordinates pairs with a NULL distance. The pairs are the output, so
-    each crime row expands into one row per station from the counted station list; the
-    hint is validated but no join is planned, so no strategy changes the rows.
+    each crime row expands into one row per station; the hint is validated, but it changes
+    neither the rows nor the plan.
     """
     _check_hint(hint)
     points = common.located(common.crimes(spark, data_dir), ["dr_no"])
-    pairs = site_pairs(points, common.stations(spark, data_dir), keep=["dr_no"], max_sites=MAX_STATIONS)
+    pairs = site_pairs(points, common.stations(spark, data_dir), keep=["dr_no"])
     return pairs.select(
         F.col("dr_no").alias("incident_id"), "division", F.col("distance").alias("distance_miles")
     )
@@ -213,61 +214,72 @@ def haversine_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relocate_centres(
-    points: DataFrame,
-    centres: DataFrame,
-    iterations: int = 10,
-    max_centres: int = MAX_STATIONS,
+    points: DataFrame, centres: DataFrame, iterations: int = 10, inline_max: int = DEFAULT_INLINE_MAX
 ) -> DataFrame:
     """Lloyd iterations on the sphere: assign each point to its nearest centre, then move
     each centre to the mean latitude and longitude of its points.
 
-    ``points`` has (lat, lon); ``centres`` has (division, station_lat, station_lon). Each
-    iteration is one distributed pass: a projection scoring every point against the
-    current centres and a partial aggregate that returns one row per centre. Only those
-    K rows (the model, bounded by ``max_centres``) come back to the driver; the points
-    are never collected and the plan does not grow across iterations.
+    ``points`` has (lat, lon); ``centres`` has (division, station_lat, station_lon). Each iteration
+    is one pass that scores the points against the current centres and averages them partially. Up to
+    ``inline_max`` centres come back to the driver as literals of the next pass; more of them stay
+    in a checkpointed table. The points are never collected.
     """
     spark = points.sparkSession
-    rows = bounded_rows(usable_sites(centres), max_centres, "site")
+    good = usable_sites(centres)
+    rows = bounded_rows(good, inline_max, "site")
     if rows is None:
-        raise ValueError(f"more than {max_centres} centres")
-    current = {r["site"]: (r["s_lat"], r["s_lon"]) for r in rows}
-    counts: dict[str, int] = {name: 0 for name in current}
-    # Every iteration rescans the same points: keep their parsed coordinates (16 bytes a
-    # row) in executor memory, spilling to disk. A lost executor's blocks are recomputed
-    # from the scan, so the loop survives executor loss.
+        return _relocate_table(points, good, iterations)
+    # Every iteration rescans the same points. A lost executor's blocks are recomputed from
+    # the scan, so the loop survives executor loss.
     cached = points.select("lat", "lon").persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        current = {r["site"]: (r["s_lat"], r["s_lon"]) for r in rows}
+        counts: dict[str, int] = {}
         for _ in range(max(iterations, 0) if current else 0):
-            stats = _assign_and_average(cached, sorted(current.items()))
-            counts = {name: 0 for name in current}
-            for r in stats:
-                current[r["division"]] = (r["mean_lat"], r["mean_lon"])
-                counts[r["division"]] = r["n"]
+            sites = [Row(site=name, s_lat=la, s_lon=lo) for name, (la, lo) in sorted(current.items())]
+            best = nearest_of_rows(sites, F.col("lat"), F.col("lon"), (), haversine_miles)
+            assigned = cached.select("lat", "lon", F.lit(1).alias("n"), best.alias("best")).where("best IS NOT NULL")
+            moved = _mean_points(assigned.withColumn("division", F.col("best.site"))).collect()
+            current |= {r["division"]: (r["mean_lat"], r["mean_lon"]) for r in moved}
+            counts = {r["division"]: r["crime_count"] for r in moved}
     finally:
         cached.unpersist()
-    rows = [(n, la, lo, counts.get(n, 0)) for n, (la, lo) in sorted(current.items())]
     return spark.createDataFrame(
-        rows, "division string, centre_lat double, centre_lon double, crime_count bigint"
+        [(n, la, lo, counts.get(n, 0)) for n, (la, lo) in sorted(current.items())],
+        "division string, centre_lat double, centre_lon double, crime_count bigint",
     )
 
 
-def _assign_and_average(points: DataFrame, centres: list[tuple[str, tuple[float, float]]]) -> list:
-    """One Lloyd step: per centre, the number of points nearest to it and their mean."""
-    rows = [Row(site=name, s_lat=la, s_lon=lo) for name, (la, lo) in centres]
-    best = nearest_of_rows(rows, F.col("lat"), F.col("lon"), (), haversine_miles)
-    assigned = points.select("lat", "lon", best.alias("best")).where(F.col("best").isNotNull())
-    return (
-        assigned.groupBy(F.col("best.site").alias("division"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg("lat").alias("mean_lat"),
-            F.avg("lon").alias("mean_lon"),
-        )
-        .collect()
+def _mean_points(assigned: DataFrame) -> DataFrame:
+    """Per division, the number of its points and their mean; a row stands for ``n`` points."""
+    mean = lambda c: F.sum(F.col(c) * F.col("n")) / F.sum("n")
+    return assigned.groupBy("division").agg(
+        F.sum("n").alias("crime_count"), mean("lat").alias("mean_lat"), mean("lon").alias("mean_lon")
     )
 
 
+def _relocate_table(points: DataFrame, good: DataFrame, iterations: int) -> DataFrame:
+    """The same iterations for any number of centres, which stay in a table."""
+    ensure_checkpoint_dir(points.sparkSession)
+    counted = points.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    place = F.max(F.struct("s_lat", "s_lon")).alias("place")
+    current = good.groupBy(F.col("site").alias("division")).agg(place).select(
+        "division", F.col("place.s_lat").alias("centre_lat"), F.col("place.s_lon").alias("centre_lon"),
+        F.lit(0).cast("long").alias("crime_count"),
+    ).checkpoint()
+    for _ in range(max(iterations, 0)):
+        nearest = nearest_site_by_key(
+            counted, current, ["lat", "lon"], site_lat="centre_lat", site_lon="centre_lon", carried=["n"]
+        )
+        current = current.drop("crime_count").join(_mean_points(nearest), "division", "left").select(
+            "division",
+            F.coalesce("mean_lat", "centre_lat").alias("centre_lat"),
+            F.coalesce("mean_lon", "centre_lon").alias("centre_lon"),
+            F.coalesce("crime_count", F.lit(0)).cast("long").alias("crime_count"),
+        ).checkpoint()
+    return current
+
+
 def relocate_stations_kmeans(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Each division's station moved toward the crimes it serves by repeated nearest
     assignment and averaging; crime_count is the last assignment's size."""
@@ -320,7 +332,7 @@ WHERE c.lat_num IS NOT NULL AND c.lon_num IS NOT NULL
 
 def join_cross_hinted(spark: SparkSession, data_dir: str, hint: str = "shuffle_replicate_nl") -> DataFrame:
     """The crime-station pairs requested under a nested-loop hint; the rows are the same as
-    for every other hint, as the pairs come from the counted station list, not a join."""
+    for every other hint."""
     return join_cross_broadcast(spark, data_dir, hint)
 
 

@@ -30,15 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from patrolstat.functions.geo import haversine_miles, miles_of_term
+from patrolstat.functions.geo import miles_of_term
 from patrolstat.functions.parsing import STREET
 from patrolstat.functions.udfs import ship_by_value
 from patrolstat.operators.aggregates import top_k_within
-from patrolstat.operators.joins import bounded_rows
-from patrolstat.operators.nearest import nearest_of_rows, usable_sites
+from patrolstat.operators.nearest import nearest_per_point, usable_sites
 from patrolstat.plans import common
 from patrolstat.plans.calendar import top_months_order
-from patrolstat.plans.nearest import MAX_STATIONS
 from patrolstat.sources.crime import CRIME_COLUMNS, CRIME_SCHEMA
 
 TOP_MONTHS_SCHEMA = "year int, month int, crime_total bigint, ranking int"
@@ -248,7 +246,7 @@ def run_nearest_division_stream(
     """Keeps crimes per nearest division current; a report number seen again, in any
     file, is counted once at its smallest distance.
 
-    Each row is scored against the fixed, bounded station list in one projection. A
+    Each row is scored against the fixed station list, in one projection unless it is long. A
     stateful step keyed by report number keeps each number's nearest station and emits
     only changes (a new number, or a nearer row for a known one), so a micro-batch costs
     work in proportion to its own rows, not to the history. Each batch then adds its
@@ -256,15 +254,10 @@ def run_nearest_division_stream(
     named by the batch id (a replayed batch rebuilds the same version), and publishes the
     summary.
     """
-    rows = bounded_rows(usable_sites(stations), MAX_STATIONS, "site")
-    if rows is None:
-        raise ValueError(f"more than {MAX_STATIONS} stations")
     points = common.located(crime_report_stream(spark, source_dir, max_files_per_trigger), ["dr_no"])
-    if rows:
-        best = nearest_of_rows(rows, F.col("lat"), F.col("lon"), (), haversine_miles)
-    else:
-        best = F.lit(None).cast("struct<score:double,site:string>")
-    scored = points.select("dr_no", best.alias("best")).where(F.col("best").isNotNull()).select(
+    points = points.withColumnsRenamed({"lat": "p_lat", "lon": "p_lon"})
+    best = nearest_per_point(points, usable_sites(stations), ["dr_no"]).where(F.col("best").isNotNull())
+    scored = best.select(
         "dr_no", miles_of_term("best.score").alias("distance"), F.col("best.site").alias("division")
     )
     deltas = scored.groupBy("dr_no").applyInPandasWithState(
