@@ -3,7 +3,7 @@
 A Feistel network permutes the values of each format among themselves: a valid card number becomes
 another valid card number, a date another date of the same hundred years. Equal values get equal
 pseudonyms in every document, different values different ones, and only the key leads back. Mail
-addresses have no fixed width; a keyed digest replaces the part before the ``@``.
+addresses have no fixed width; 96 bits of a keyed digest replace the part before the ``@``.
 
 Everything is built-in SQL functions; documents are neither shuffled nor sent to Python.
 """
@@ -134,7 +134,7 @@ def _date(text: Column, key: str) -> Column:
 
 
 def _mail(text: Column, key: str) -> Column:
-    name = F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit("mail"), F.lower(text)), 256), 1, 12)
+    name = F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit("mail"), F.lower(text)), 256), 1, 24)
     return F.concat(F.lit("p"), name, F.lit("@"), F.substring_index(text, "@", -1))
 
 

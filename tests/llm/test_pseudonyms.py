@@ -1,6 +1,8 @@
 """All personal values below are made up for the tests."""
 
 import datetime
+import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ VALUES = {
     "2024-02-29": r"\d{4}-\d{2}-\d{2}",
     "02/29/2024": r"\d{2}/\d{2}/\d{4}",
     "29.02.2024": r"\d{2}\.\d{2}\.\d{4}",
-    "jo.doe@mail.example.com": r"p[0-9a-f]{12}@mail\.example\.com",
+    "jo.doe@mail.example.com": r"p[0-9a-f]{24}@mail\.example\.com",
 }
 INVALID = ["4111111111111112", "2023-02-29", "13/40/2020", "666-12-1234", "300.1.1.1", "12345", "a@b", "1.2.3.4.5"]
 
@@ -72,3 +74,40 @@ def test_nothing_personal_is_left_in_documents(spark, sf001):
     old = set(mail.findall(before)) | set(re.findall(r"\+1 \(\d{3}\) \d{3}-\d{4}", before))
     old |= {c for c in re.findall(r"(?<!\d)\d{16}(?!\d)", before) if luhn(c)}
     assert len(old) > 20 and not [v for v in old if v in after]
+
+
+def undo(value, left, right, kind, key="k"):
+    """Plain inverse of the keyed permutation: the rounds from the last to the first."""
+    x, y = divmod(value, right)
+    for number in range(pseudonyms.ROUNDS, 0, -1):
+        digest = hashlib.sha256(f"{key}|{kind}|{number}|{left}|{x}".encode()).hexdigest()
+        x, y, left, right = (y - int(digest[:15], 16)) % right, x, right, left
+    return x * right + y
+
+
+def test_the_key_leads_back_to_every_value(spark):
+    rng = random.Random(5)
+    phones = [f"{rng.randrange(10**10):010d}" for _ in range(60)]
+    addresses = [rng.randrange(2**32) for _ in range(60)]
+    days = [rng.randrange(36525) for _ in range(60)]
+    inner = [f"{rng.randrange(10**14):014d}" for _ in range(60)]
+    cards = [next(c for d in range(10) if luhn(c := f"4{i}{d}")) for i in inner]
+    first = datetime.date.fromisoformat(pseudonyms.FIRST_DAY)
+    texts = [
+        f"{p[:3]}-{p[3:6]}-{p[6:]} {'.'.join(str(a >> s & 255) for s in (24, 16, 8, 0))} {first + datetime.timedelta(d)} {c}"
+        for p, a, d, c in zip(phones, addresses, days, cards)
+    ]
+    for (text, n), phone, address, day, card in zip(changed(spark, texts), phones, addresses, days, cards):
+        new_phone, new_address, new_day, new_card = text.split(" ")
+        assert n == 4
+        assert undo(int(new_phone.replace("-", "")), 10**5, 10**5, "phone") == int(phone)
+        number = int.from_bytes(bytes(map(int, new_address.split("."))))
+        assert undo(number, 2**16, 2**16, "address") == address
+        moved = (datetime.date.fromisoformat(new_day) - first).days
+        assert undo(moved, *pseudonyms.DATE_PARTS, "date") == day
+        assert undo(int(new_card[1:-1]), 10**7, 10**7, "card") == int(card[1:-1]) and luhn(new_card)
+
+
+def test_an_empty_table_stays_empty(spark):
+    rows = spark.createDataFrame([], "text string").select(pseudonyms.pseudonymize(F.col("text"), "k").alias("r"))
+    assert rows.select("r.text", "r.n_replaced").collect() == []
