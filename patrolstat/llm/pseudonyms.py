@@ -154,13 +154,16 @@ def pseudonymize(text: Column, key: str) -> Column:
     also a number that fails its check, stays as it is. A null text stays null, with 0 replaced.
     """
     found = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda v: F.struct(v.alias("old"), _pseudonym(v, key).alias("new")))
-    joined = F.zip_with(
-        F.split(text, ANY, -1), found, lambda a, v: F.concat(a, F.coalesce(v["new"], v["old"], F.lit("")))
-    )
-    return F.struct(
-        F.array_join(joined, "").alias("text"),
-        F.coalesce(F.size(F.filter(found, lambda v: v["new"].isNotNull())), F.lit(0)).alias("n_replaced"),
-    )
+
+    def replaced(values: Column) -> Column:
+        joined = F.zip_with(
+            F.split(text, ANY, -1), values, lambda a, v: F.concat(a, F.coalesce(v["new"], v["old"], F.lit("")))
+        )
+        n_replaced = F.coalesce(F.size(F.filter(values, lambda v: v["new"].isNotNull())), F.lit(0))
+        return F.struct(F.array_join(joined, "").alias("text"), n_replaced.alias("n_replaced"))
+
+    # The values are bound to a name first, or each use would work them out again.
+    return F.element_at(F.transform(F.array(found), replaced), 1)
 
 
 def documents_pseudonymized(spark: SparkSession, data_dir: str, key: str = "documents") -> DataFrame:
