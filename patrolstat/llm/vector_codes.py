@@ -61,6 +61,11 @@ class Bounds:
         lower[:, : keys.shape[1] - 1] = np.sqrt(keys[:, 1:] // k)
         return cls(near[:, 0], near[:, 1 : b + 1], _stored(lower))
 
+    def narrowed(self, b: int) -> Bounds:
+        """The first ``b`` other entries alone; the outer bound then holds for those left out, too."""
+        outer = self.lower[:, b:].min(axis=1)
+        return Bounds(self.own, self.others[:, :b], np.column_stack((self.lower[:, :b], outer)))
+
     def follow(self, points: np.ndarray, entries: np.ndarray, moved: np.ndarray) -> np.ndarray:
         """Assign the parts anew after each entry ``moved`` so far; returns how many bounds were in doubt."""
         k, b = len(entries), self.others.shape[1]
@@ -122,7 +127,7 @@ def _assigned(table: DataFrame, codebooks: np.ndarray, moved: np.ndarray | None,
                     if moved is None:
                         found = Bounds.searched(points[:, p], codebooks[p], b)
                     else:
-                        found = Bounds(before[:, p].astype(np.int64), near[:, p, :b].astype(np.int64), bounds[:, p, : b + 1])
+                        found = Bounds(before[:, p].astype(np.int64), near[:, p].astype(np.int64), bounds[:, p]).narrowed(b)
                         doubtful[:, p] = found.follow(points[:, p], codebooks[p], moved[p])
                     code[:, p], others[:, p], lower[:, p] = found.own, found.others, found.lower
                     error += _squared(points[:, p], codebooks[p][found.own])

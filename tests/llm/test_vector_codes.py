@@ -75,3 +75,14 @@ def test_bounds_follow_moving_entries():
         entries = new
         assert (bounds.own == ((points[:, None] - entries) ** 2).sum(axis=2).argmin(axis=1)).all()
         assert step != 1 or (doubtful == 0).mean() > 0.3
+
+
+def test_every_part_has_its_nearest_entry(spark):
+    vectors = np.random.default_rng(1).normal(0, 0.05, (6000, 64))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    coded, codebooks = vector_codes.compress(frame)
+    rows = coded.orderBy("own.vec_id").collect()
+    points = np.floor(vectors * 256).astype(np.int64).reshape(6000, 16, 4)
+    distances = ((points[:, :, None] - codebooks) ** 2).sum(axis=3)
+    assert (np.array([list(r["code"]) for r in rows]) == distances.argmin(axis=2)).all()
+    assert [r["error"] for r in rows] == distances.min(axis=2).sum(axis=1).tolist()
