@@ -17,22 +17,20 @@ watermark, so a row reported years later still updates its own month.
 Aggregated reports publish their current result after each micro-batch with
 ``foreachBatch``. Monthly and part-of-day counts have a handful of keys: their stateful
 aggregate runs in complete mode and the batch function ranks those few rows. The
-nearest-division summary has one state entry per report number, so it emits only changes per
-batch (see ``run_nearest_division_stream``). Each batch publishes its report whole in a folder
+nearest-division summary must know every report number seen, so it keeps them in a table and
+adds only changes to its totals (see ``run_nearest_division_stream``). Each batch publishes its report whole in a folder
 ``batch=<id>`` of the output: readers take the highest id and never find the report missing,
 and a replayed batch only rewrites its own version.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from patrolstat.functions.geo import miles_of_term
 from patrolstat.functions.parsing import STREET
-from patrolstat.functions.udfs import ship_by_value
 from patrolstat.operators.aggregates import top_k_within
 from patrolstat.operators.nearest import nearest_per_point, usable_sites
 from patrolstat.plans import common
@@ -191,44 +189,44 @@ def run_street_share_stream(
     return _latest_version(spark, output_dir, STREET_SHARE_SCHEMA)
 
 
-NEAREST_STATE_SCHEMA = "distance double, division string"
-NEAREST_DELTA_SCHEMA = "division string, crimes bigint, distance_sum double"
+NEAREST_SCHEMA = "dr_no string, best struct<distance: double, division: string>"
 # Per-division totals keep the distance sum as an exact decimal, so subtracting a distance
 # that was added earlier cancels exactly however long the stream runs.
 TOTALS_SCHEMA = "division string, crimes bigint, distance_sum decimal(38,18)"
 
 
-def nearest_deltas(key, batches, state):
-    """Per report number: keeps its nearest (distance, division) as state and emits the
-    change to the per-division totals when it first appears or a row comes nearer.
+def _changes(now: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What ``now`` changes in the per-division totals: (division, crimes, distance_sum).
 
-    Ties go to the smaller division name, as everywhere else. A report number whose new
-    rows are no nearer emits nothing.
+    Both tables hold ``dr_no`` and ``best``, its nearest (distance, division); ties go to the smaller
+    division name. A report number counts where it is nearest, so one that comes nearer than in all
+    ``earlier`` rows is taken from its old division. One that is no nearer changes nothing.
     """
-    best = None
-    for pdf in batches:
-        # A report number has one or a few rows per batch: a plain loop is cheapest.
-        for cand in zip(pdf["distance"].tolist(), pdf["division"].tolist()):
-            if best is None or cand < best:
-                best = cand
-    if best is None:
-        return
-    if state.exists:
-        old_distance, old_division = state.get
-        if best >= (old_distance, old_division):
-            return
-        out = {"division": [old_division, best[1]], "crimes": [-1, 1], "distance_sum": [-old_distance, best[0]]}
-    else:
-        out = {"division": [best[1]], "crimes": [1], "distance_sum": [best[0]]}
-    state.update(best)
-    yield pd.DataFrame(out)
+    numbers = now.select(F.col("dr_no").alias("number"))
+    known = earlier.join(numbers, F.col("dr_no").eqNullSafe(F.col("number")), "left_semi")
+    both = now.withColumnRenamed("best", "new").unionByName(known.withColumnRenamed("best", "old"), allowMissingColumns=True)
+    best = both.groupBy("dr_no").agg(F.min("new").alias("new"), F.min("old").alias("old"))
+    change = lambda of, sign: F.struct(
+        F.col(f"{of}.division").alias("division"),
+        F.lit(sign).cast("long").alias("crimes"),
+        (F.col(f"{of}.distance").cast("decimal(38,18)") * sign).cast("decimal(38,18)").alias("distance_sum"),
+    )
+    moved = best.where("old IS NULL OR new < old").select(F.inline(F.array(change("new", 1), change("old", -1))))
+    return moved.where("distance_sum IS NOT NULL")
+
+
+def _earlier_numbers(spark: SparkSession, numbers_dir: str, batch_id: int) -> DataFrame:
+    """The nearest divisions found by every batch before ``batch_id``; fails if one of them is gone."""
+    if batch_id == 0:
+        return spark.createDataFrame([], NEAREST_SCHEMA)
+    return spark.read.schema(NEAREST_SCHEMA).parquet(*(f"{numbers_dir}/batch={i}" for i in range(batch_id)))
 
 
 def _previous_totals(spark: SparkSession, versions_dir: str, batch_id: int) -> DataFrame:
     """The per-division totals left by the batch before ``batch_id``.
 
     Only the first batch starts from nothing. Later ones fail if the totals are gone, because
-    the state still knows the earlier report numbers and would not count them again.
+    the earlier report numbers are known and would not be counted again.
     """
     if batch_id == 0:
         return spark.createDataFrame([], TOTALS_SCHEMA)
@@ -246,34 +244,24 @@ def run_nearest_division_stream(
     """Keeps crimes per nearest division current; a report number seen again, in any
     file, is counted once at its smallest distance.
 
-    Each row is scored against the fixed station list, in one projection unless it is long. A
-    stateful step keyed by report number keeps each number's nearest station and emits
-    only changes (a new number, or a nearer row for a known one), so a micro-batch costs
-    work in proportion to its own rows, not to the history. Each batch then adds its
-    changes to the per-division totals of the previous batch, writes them as a new version
-    named by the batch id (a replayed batch rebuilds the same version), and publishes the
-    summary.
+    Each row is scored against the fixed station list, in one projection unless it is long. Each
+    batch writes the nearest station of each of its report numbers to a table beside the
+    checkpoint, looks the same numbers up in what earlier batches wrote, and adds the changes (a new
+    number, or a nearer row for a known one) to the per-division totals of the previous batch.
+    Both are written under the batch's id, so a replayed batch rebuilds the same version. Nothing
+    is held in memory between batches; a batch reads the earlier numbers once, so few large
+    batches suit it better than many small ones.
     """
     points = common.located(crime_report_stream(spark, source_dir, max_files_per_trigger), ["dr_no"])
     points = points.withColumnsRenamed({"lat": "p_lat", "lon": "p_lon"})
     best = nearest_per_point(points, usable_sites(stations), ["dr_no"]).where(F.col("best").isNotNull())
-    scored = best.select(
-        "dr_no", miles_of_term("best.score").alias("distance"), F.col("best.site").alias("division")
-    )
-    deltas = scored.groupBy("dr_no").applyInPandasWithState(
-        ship_by_value(nearest_deltas),
-        outputStructType=NEAREST_DELTA_SCHEMA,
-        stateStructType=NEAREST_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf="NoTimeout",
-    )
-    versions_dir = f"{checkpoint_dir.rstrip('/')}/division_totals"
+    scored = best.select("dr_no", F.struct(miles_of_term("best.score").alias("distance"), F.col("best.site").alias("division")).alias("best"))
+    numbers_dir, versions_dir = (f"{checkpoint_dir.rstrip('/')}/{name}" for name in ("nearest_divisions", "division_totals"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        change = batch.groupBy("division").agg(
-            F.sum("crimes").alias("crimes"),
-            F.sum(F.col("distance_sum").cast("decimal(38,18)")).alias("distance_sum"),
-        )
+        batch.groupBy("dr_no").agg(F.min("best").alias("best")).write.mode("overwrite").parquet(f"{numbers_dir}/batch={batch_id}")
+        now = spark.read.schema(NEAREST_SCHEMA).parquet(f"{numbers_dir}/batch={batch_id}")
+        change = _changes(now, _earlier_numbers(spark, numbers_dir, batch_id))
         totals = (
             _previous_totals(spark, versions_dir, batch_id)
             .unionByName(change)
@@ -291,5 +279,5 @@ def run_nearest_division_stream(
         ).orderBy(F.col("crime_count").desc(), "division")
         _publish_version(report, output_dir, batch_id)
 
-    _run(deltas.writeStream.outputMode("append").foreachBatch(publish), checkpoint_dir)
+    _run(scored.writeStream.outputMode("append").foreachBatch(publish), checkpoint_dir)
     return _latest_version(spark, output_dir, DIVISION_STATS_SCHEMA)

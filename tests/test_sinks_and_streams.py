@@ -164,3 +164,19 @@ def test_published_reports_are_versions_and_readers_take_the_last(spark, tmp_pat
         crime_stream._publish_version(spark.createDataFrame([("A", count)], schema), out, batch)
     assert [tuple(r) for r in crime_stream._latest_version(spark, out, schema).collect()] == [("A", 7)]
     assert spark.read.parquet(f"{out}/batch=0").collect()[0].crime_count == 1
+
+
+def test_a_report_number_moves_to_a_nearer_division_in_a_later_batch(spark, tmp_path):
+    stations = spark.createDataFrame([("A", 34.0, -118.0), ("B", 34.5, -118.0)], "division string, station_lat double, station_lon double")
+    source, out, state = (str(tmp_path / name) for name in ("in", "out", "state"))
+    rounds = [
+        [("1", "34.1"), ("1", "34.2"), ("2", "34.1"), (None, "34.1")],
+        [("1", "34.5"), ("2", "34.2"), ("3", "34.5"), (None, "34.15")],
+    ]
+    for rows in rounds:
+        spark.createDataFrame([(n, lat, "-118.0") for n, lat in rows], "dr_no string, lat string, lon string").write.mode("append").parquet(source)
+        found = run_nearest_division_stream(spark, source, stations, out, state)
+    assert [(r.division, r.crime_count, r.average_distance) for r in found.collect()] == [("A", 2, 6.909), ("B", 2, 0.0)]
+    # Each batch keeps one row per report number in a table, not in memory.
+    kept = [spark.read.parquet(f"{state}/nearest_divisions/batch={i}").count() for i in (0, 1)]
+    assert kept == [3, 4]
