@@ -18,6 +18,8 @@ from patrolstat.sources.sinks import write_parquet
 from patrolstat.sources.tables import CRIME_TABLES, table_path
 from patrolstat.sources.workspace import work_dir
 
+# Repeated report numbers are marked in so many words of 64 bits at most.
+MARK_WORDS = 2**20
 # Issues counted per source file, in report order.
 QUALITY_ISSUES = (
     "date_unparsed",
@@ -125,15 +127,19 @@ def repeated_incident_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_reports(crimes: DataFrame) -> DataFrame:
     """One row per report number: the row with the latest report date, values unchanged.
 
-    Most report numbers are on one row and pass through untouched (an anti-join with the
-    repeated numbers); only rows of repeated numbers are shuffled, to a ``max_by``
-    aggregate that is computed partially, so a hot report number is reduced map-side.
-    When adaptive execution finds the repeated numbers small enough to broadcast, full
-    rows of single reports are never shuffled at all.
+    Most report numbers are on one row and pass through untouched; only rows of repeated numbers
+    are shuffled, to a ``max_by`` aggregate that is computed partially, so a hot report number is
+    reduced map-side. Repeated numbers are told by marks at their hashes, whose size is bounded
+    however many there are, so every task can hold them. A number on one row that shares its hash
+    with a repeated one is merged with itself alone.
     """
-    ids = repeated_ids(crimes)
-    singles = crimes.join(ids, "dr_no", "left_anti")
-    repeats = crimes.join(ids, "dr_no", "left_semi")
+    slot = F.pmod(F.xxhash64("dr_no"), F.lit(64 * MARK_WORDS))
+    word, mark = F.floor(slot / 64), F.expr("shiftleft(1L, CAST(slot % 64 AS INT))")
+    ids = repeated_ids(crimes).where("dr_no IS NOT NULL").withColumn("slot", slot)
+    marks = ids.groupBy(word.alias("word")).agg(F.bit_or(mark).alias("marks"))
+    rows = crimes.withColumn("slot", slot).withColumn("word", word).join(F.broadcast(marks), "word", "left")
+    repeated = F.coalesce(F.col("dr_no").isNotNull() & (F.col("marks").bitwiseAND(mark) != 0), F.lit(False))
+    singles, repeats = rows.where(~repeated), rows.where(repeated)
     rptd = parse_report_date("date_rptd")
     row = F.struct(*[F.col(c) for c in CRIME_COLUMNS])
     merged = (

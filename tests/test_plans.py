@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patrolstat.operators.joins import join_with_hint
-from patrolstat.plans import calendar, common, income, nearest, time_of_day
+from patrolstat.plans import calendar, common, income, nearest, quality, time_of_day
 
 
 def plan(df) -> str:
@@ -74,3 +74,20 @@ def test_nearest_station_plans_no_join_and_aggregates_partially(spark, odd):
 def test_caller_labeller_runs_in_arrow_batches(spark, odd):
     df = time_of_day.street_share_with_labeller(common.crimes(spark, odd), lambda t: "all")
     assert "ArrowEvalPython" in plan(df)
+
+
+def test_latest_reports_never_shuffle_rows_of_single_numbers(spark, odd, monkeypatch):
+    crimes = common.crimes(spark, odd)
+    expected = {r.dr_no for r in crimes.select("dr_no").collect()}
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as with more repeated numbers than can be broadcast
+    try:
+        assert "SortMergeJoin" not in plan(quality.latest_reports(crimes))
+        for words in (quality.MARK_WORDS, 1):  # with one word, most numbers share a mark
+            monkeypatch.setattr(quality, "MARK_WORDS", words)
+            found = quality.latest_reports(crimes)
+            assert sorted(r.dr_no for r in found.collect()) == sorted(expected)
+            assert found.exceptAll(crimes).isEmpty()
+    finally:
+        spark.conf.set(key, before)
