@@ -87,3 +87,25 @@ def test_crowded_corners_and_chains(spark, monkeypatch):
     expected = plain_series(typed(frame))
     assert set(map(tuple, found)) == expected and len(found) == len(expected) > 10
     assert series.find_series(frame.limit(0)).collect() == []
+
+
+def test_series_across_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(series, "TILE", 2)
+    monkeypatch.setattr(series, "TILE_SPANS", 1)
+    rng = random.Random(9)
+    rows = []
+    for k in range(500):
+        # Places made up for the test; some report numbers have rows in several of them.
+        day = datetime.date(2020, 1, 1) + datetime.timedelta(rng.randrange(90))
+        place = (f"{34 + rng.uniform(0, 0.12):.4f}", f"{-118 + rng.uniform(0, 0.12):.4f}")
+        rows.append((f"{rng.randrange(450):04d}", "A", day.isoformat(), *place))
+    frame = spark.createDataFrame(rows, "dr_no string, crm_cd string, date_occ string, lat string, lon string")
+    found = series.find_series(frame).collect()
+    expected = plain_series(typed(frame))
+    assert set(map(tuple, found)) == expected and len(found) == len(expected) > 10
+
+
+def test_few_crimes_go_to_several_tiles(spark):
+    crimes = spark.range(20_000).selectExpr("34 + id % 101 / 150D AS lat", "-118 - id % 103 / 150D AS lon", "18000 + id % 1009 AS day")
+    copies = series._Grid(0.25, 14).tiles(crimes)
+    assert 20_000 < copies.count() < 23_000
