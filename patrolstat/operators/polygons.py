@@ -1,10 +1,13 @@
 """Which polygon holds a point: a join over a grid, never over all pairs.
 
-Polygons go into the cells that their outline touches, in a grid fine enough for their size: cells are a
-power of two wide and at least as wide as the polygon, so each polygon is in four cells at most. Points look
+Polygons go into the cells that they may touch, in a grid fine enough for their size: cells are a power of two
+wide and at least a quarter as wide as the polygon, so each polygon is in 25 cells at most. Points look
 into their own cell in each of the few grids in use. A coarse cell holds more points than a fine one, so its
 points are dealt into as many more parts, and its few polygons are copied to each.
 
+Polygons may overlap, and then only the first one by rank counts. So where a polygon covers a whole cell, all
+later ones leave that cell. What a point is compared with hence doesn't grow with the number of polygons around it.
+
 Only pairs whose bounding boxes match are tested exactly: a ring holds a point if a line from it crosses the
 ring an odd number of times.
 """
@@ -14,11 +17,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patrolstat.sources.workspace import ensure_checkpoint_dir
+
 #: Points nearer to an edge than this many degrees lie on it; coordinates are not exact beyond that.
 ON_EDGE = 3e-14
 #: Cells are at least 2**FINEST degrees wide.
 FINEST = -24
 MOST_PARTS = 1024
+#: Cells are this many powers of two narrower than their polygons, so that one polygon can cover a cell.
+NARROWER = 2
+#: Covered cells are sent to every task if they are no more than this.
+MOST_SENT = 500_000
 
 
 def _edges(ring: Column) -> Column:
@@ -52,6 +61,33 @@ def holds_point(rings: Column, x: Column, y: Column) -> Column:
     return touched | (_encloses(F.get(rings, F.lit(0)), x, y) & ~hole)
 
 
+def _covers(rings: Column, west: Column, south: Column, width: Column) -> Column:
+    """Whether a polygon surely holds all points of a cell: it holds the middle, and no edge comes near the cell."""
+    east, north = west + width, south + width
+
+    def apart(e: Column) -> Column:
+        beside = (F.greatest(e["x1"], e["x2"]) < west) | (F.least(e["x1"], e["x2"]) > east)
+        beyond = (F.greatest(e["y1"], e["y2"]) < south) | (F.least(e["y1"], e["y2"]) > north)
+        sides = [_side(e, x, y) for x in (west, east) for y in (south, north)]
+        near = (F.abs(e["x2"] - e["x1"]) + F.abs(e["y2"] - e["y1"])) * 1e-12
+        return beside | beyond | (F.least(*sides) > near) | (F.greatest(*sides) < -near)
+
+    return F.forall(rings, lambda ring: F.forall(ring, apart)) & holds_point(rings, west + width / 2, south + width / 2)
+
+
+def _without_covered(held: DataFrame) -> DataFrame:
+    """Polygons in cells (``level``, ``column``, ``row``), without those that come after one that covers the cell."""
+    width = F.pow(F.lit(2.0), F.col("level"))
+    west, south = F.col("column") * width, F.col("row") * width
+    within = (west >= F.col("west")) & (west + width <= F.col("east")) & (south >= F.col("south")) & (south + width <= F.col("north"))
+    covering = held.where(within).where(_covers(F.col("rings"), west, south, width))
+    ensure_checkpoint_dir(held.sparkSession)
+    first = covering.groupBy("level", "column", "row").agg(F.min("found").alias("first")).checkpoint()
+    if first.count() <= MOST_SENT:
+        first = F.broadcast(first)
+    return held.join(first, ["level", "column", "row"], "left").where("first IS NULL OR found <= first").drop("first")
+
+
 def _cells(low: Column, high: Column, level: Column) -> Column:
     width = F.pow(F.lit(2.0), level)
     return F.sequence(F.floor(low / width), F.floor(high / width))
@@ -72,11 +108,11 @@ def locate(points: DataFrame, polygons: DataFrame, x: str = "x", y: str = "y", r
         corner(F.array_min, 1).alias("south"), corner(F.array_max, 1).alias("north"),
     )
     extent = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south"))
-    own = F.greatest(F.ceil(F.log2(F.greatest(extent, F.lit(2.0**FINEST)))), F.lit(FINEST)).cast("int")
+    own = F.greatest(F.ceil(F.log2(F.greatest(extent, F.lit(2.0**FINEST)))), F.lit(FINEST)).cast("int") - NARROWER
     shapes = shapes.withColumn("level", own)
     sizes = sorted((r["level"], r["count"]) for r in shapes.groupBy("level").count().collect())
     # Finer grids than most polygons need would only add lookups.
-    usual, seen = FINEST, 0
+    usual, seen = FINEST - NARROWER, 0
     for level, n in sizes:
         if 2 * seen < sum(n for _, n in sizes):
             usual = level
@@ -87,8 +123,8 @@ def locate(points: DataFrame, polygons: DataFrame, x: str = "x", y: str = "y", r
         shapes.withColumn("level", F.greatest("level", F.lit(usual)))
         .withColumn("column", F.explode(_cells(F.col("west"), F.col("east"), F.col("level"))))
         .withColumn("row", F.explode(_cells(F.col("south"), F.col("north"), F.col("level"))))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
     )
+    held = _without_covered(held).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
     width = F.pow(F.lit(2.0), F.col("level"))
     asked = (
         points.where(F.col(x).isNotNull() & F.col(y).isNotNull())

@@ -5,6 +5,9 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+from pyspark.sql import functions as F
+
+from patrolstat.operators import polygons as operator
 from patrolstat.operators.polygons import locate
 from patrolstat.plans import census, income
 from patrolstat.plans.common import crimes, located
@@ -52,6 +55,31 @@ def test_polygons_of_all_sizes_with_holes_and_edges(spark):
     assert {(r.x, r.y): (r.id, r.zip) for r in found} == expected and len(found) == len(expected)
 
 
+def test_polygons_that_overlap(spark):
+    rng = random.Random(5)
+    shapes = []
+    for number in range(150):
+        x, y, size = rng.randrange(-30, 30), rng.randrange(-30, 30), rng.randrange(20, 40)
+        hole = [[x + 5, y + 5], [x + 12, y + 5], [x + 12, y + 12], [x + 5, y + 12]]
+        rings = [[[x, y], [x + size, y + 1], [x + size, y + size], [x, y + size]], *([hole] if number % 2 else [])]
+        shapes.append((number, [[[float(a), float(b)] for a, b in ring] for ring in rings]))
+    rng.shuffle(shapes)
+    points = [(float(rng.randrange(-35, 75)), float(rng.randrange(-35, 75))) for _ in range(150)]
+    found = locate(spark.createDataFrame(points, "x double, y double"), spark.createDataFrame(shapes, "id int, rings array<array<array<double>>>"))
+    inside = {p: [i for i, rings in shapes if holds(rings, *p)] for p in points}
+    assert {(r.x, r.y): r.id for r in found.collect()} == {p: min(ids) for p, ids in inside.items() if ids}
+
+
+def test_later_polygons_leave_covered_cells(spark):
+    square, half = [[0.0, 0.0], [4.0, 0.0], [4.0, 4.0], [0.0, 4.0]], [[0.0, 0.0], [3.5, 0.0], [0.0, 3.5]]
+    shapes = [(k, [half if k < 3 else square]) for k in range(100)]
+    cell = {"level": 0, "column": 1, "row": 1, "west": 0.0, "south": 0.0, "east": 4.0, "north": 4.0}
+    held = spark.createDataFrame(shapes, "id int, rings array<array<array<double>>>").select(
+        F.struct("id").alias("found"), F.transform("rings", operator._edges).alias("rings"), *(F.lit(v).alias(k) for k, v in cell.items())
+    )
+    assert sorted(r.found.id for r in operator._without_covered(held).collect()) == [0, 1, 2, 3]
+
+
 def test_no_polygons(spark):
     empty = spark.createDataFrame([], "id int, rings array<array<array<double>>>")
     assert locate(spark.createDataFrame([(1.0, 1.0)], "x double, y double"), empty).collect() == []
